@@ -1,0 +1,42 @@
+"""Size-checked broadcasts and the shared checkpoint folder."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are shipped to every task; above it the
+# join falls back to a shuffled sort-merge join.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    Meant for dimension tables (the card catalogue, small parameter tables): the
+    count is one cheap scan. Beyond the bound the plain DataFrame is returned and
+    Spark plans a shuffled join, with adaptive execution free to re-plan.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Only when the session names none (local runs and tests) is ``fallback``
+    installed; a fresh sub-folder keeps runs apart.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    if fallback is None:
+        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+    path = os.path.join(fallback, f"ckpt-{uuid.uuid4().hex}")
+    spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(path)
+    return path
