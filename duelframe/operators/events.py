@@ -84,6 +84,14 @@ def game_summary(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
     )
 
 
+def final_turns(unique: DataFrame) -> DataFrame:
+    """Per game, the TURN value last set on the game entity, 0 if never set."""
+    t = F.when(F.col("entity_id") == 1, int_tag("TURN"))
+    return unique.groupBy("game_id").agg(F.max_by(t, F.when(t.isNotNull(), F.col("seq"))).alias("turns")).select(
+        "game_id", F.coalesce("turns", F.lit(0)).cast("int").alias("turns")
+    )
+
+
 def _friendly(parsed_manifest: DataFrame) -> DataFrame:
     ok = parsed_manifest.where(F.col("status") == "ok")
     return ok.groupBy("game_id").agg(
@@ -262,6 +270,7 @@ def choice_events(
     source_card: str = "ORN_233",
     n_options: int | None = None,
     require_revealed: bool = False,
+    choice_type: str | None = None,
 ) -> DataFrame:
     """Answered non-mulligan offers from one source card, with options, pick and turn.
 
@@ -275,6 +284,8 @@ def choice_events(
     )
     if n_options is not None:
         answered = answered.where(F.size("offered") == n_options)
+    if choice_type is not None:
+        answered = answered.where(F.col("choice_type") == choice_type)
     turns = s.where(F.col("kind") == "CHOICES").select("game_id", "seq", "turn")
     resolved = resolved_offers(u, answered).where(F.col("source_card_id") == source_card)
     if require_revealed:
