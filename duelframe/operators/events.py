@@ -1,39 +1,78 @@
 """Event extraction: games, players, plays, draws, choices, decks and reveals.
 
-All operators take the raw packet table (copies allowed) and read it once,
-deduplicated and partitioned by game, so that the windows of
-:mod:`duelframe.operators.state` and the per-game aggregates here share one
-exchange.
+Every operator takes the raw packet table (copies allowed) and reads it
+through :mod:`duelframe.operators.gamelog`: one exchange on ``game_id``,
+then windows and aggregates inside the game partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duelframe.functions.columns import int_tag, tag_value
-from duelframe.operators.state import as_of, packet_state, regroup, unique_packets
+from duelframe.operators.gamelog import (
+    SEATS,
+    answered_offers,
+    block_tree,
+    choice_status,
+    game_facts,
+    is_draw,
+    is_play,
+    packet_state,
+    paired_choices,
+    resolve_offers,
+    unique_packets,
+)
+
+
+def _seat_rows(facts: DataFrame, fields: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """One row per game and seat with a PLAYER packet, from per-seat columns of :func:`game_facts`.
+
+    ``fields`` maps an output name to a column name with ``{s}`` for the seat.
+    The two seats come from one ``inline`` of a two-element array, so no union
+    or join is needed.
+    """
+    keep = keep or []
+    seats = F.array(
+        *[
+            F.struct(
+                F.lit(s).alias("seat"),
+                F.col(f"has_player{s}").alias("_has"),
+                *[F.col(c.format(s=s)).alias(n) for n, c in fields.items()],
+            )
+            for s in SEATS
+        ]
+    )
+    return facts.select("game_id", *keep, F.inline(seats)).where(F.col("_has")).drop("_has")
 
-SEATS = (1, 2)
 
+def friendly_players(parsed_manifest: DataFrame) -> DataFrame:
+    """Per game, friendly_player of its latest listed ok manifest line (listed_at, then line_no)."""
+    ok = parsed_manifest.where(F.col("status") == "ok")
+    return ok.groupBy("game_id").agg(
+        F.max_by("friendly_player", F.struct("listed_at", "line_no")).alias("friendly_player")
+    )
 
-def _seat_of_player_entity(col: str = "entity_id") -> F.Column:
-    return (F.col(col) - 1).cast("int")
 
+def games_with_friendly(facts: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
+    """Game facts with the recording player from the manifest (null when unlisted).
 
-def entity_cards(unique: DataFrame) -> DataFrame:
-    """Per (game, entity): first and last card ever named for it and when it was first seen."""
-    return unique.where(F.col("entity_id").isNotNull()).groupBy("game_id", "entity_id").agg(
-        F.min_by("card_id", F.when(F.col("card_id").isNotNull(), F.col("seq"))).alias("first_card_id"),
-        F.max_by("card_id", F.when(F.col("card_id").isNotNull(), F.col("seq"))).alias("final_card_id"),
-        F.min("seq").alias("first_seen_seq"),
-        F.min(F.when(F.col("card_id").isNotNull(), F.col("seq"))).alias("revealed_seq"),
-    )
+    Only the small per-game manifest table moves; the facts keep their game
+    partitioning.
+    """
+    return facts.join(friendly_players(parsed_manifest), "game_id", "left")
 
 
 def resolve_revealed(packets: DataFrame) -> DataFrame:
     """Every entity of every game with its first and final identity, for back-filling hidden cards."""
-    return entity_cards(unique_packets(packets)).select(
+    u = unique_packets(packets).where(F.col("entity_id").isNotNull())
+    has_card = F.col("card_id").isNotNull()
+    return u.groupBy("game_id", "entity_id").agg(
+        F.min_by(F.when(has_card, F.col("card_id")), F.when(has_card, F.col("seq"))).alias("first_card_id"),
+        F.max_by(F.when(has_card, F.col("card_id")), F.when(has_card, F.col("seq"))).alias("final_card_id"),
+        F.min("seq").alias("first_seen_seq"),
+        F.min(F.when(has_card, F.col("seq"))).alias("revealed_seq"),
+    ).select(
         "game_id",
         F.col("entity_id").cast("int"),
         "first_card_id",
@@ -43,92 +82,51 @@ def resolve_revealed(packets: DataFrame) -> DataFrame:
     )
 
 
-def card_lookup(probes: DataFrame, unique: DataFrame) -> DataFrame:
-    """For probe rows (game_id, entity_id, seq, ...): the entity's card known at or before
-    ``seq`` (``card_at``) and its last card in the game (``card_final``)."""
-    changes = unique.where(F.col("entity_id").isNotNull() & F.col("card_id").isNotNull()).select(
-        "game_id", "entity_id", "seq", "card_id"
-    )
-    extra = [c for c in probes.columns if c not in ("game_id", "entity_id", "seq")]
-    p = probes.select("game_id", "entity_id", "seq", *extra, F.lit(None).cast("string").alias("card_id"), F.lit(1).alias("_probe"))
-    c = changes.select("game_id", "entity_id", "seq", *[F.lit(None).alias(e) for e in extra], "card_id", F.lit(0).alias("_probe"))
-    w = Window.partitionBy("game_id", "entity_id").orderBy("seq", "_probe")
-    u = regroup(p.unionByName(c), ["game_id", "entity_id"])
-    return u.select(
-        "game_id",
-        "entity_id",
-        "seq",
-        *extra,
-        F.last("card_id", True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("card_at"),
-        F.last("card_id", True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("card_final"),
-        "_probe",
-    ).where(F.col("_probe") == 1).drop("_probe")
-
-
 def game_summary(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
     """One row per game: first player, recording player and final turn."""
-    u = unique_packets(packets)
-    games = u.groupBy("game_id").agg(
-        F.min_by(int_tag("FIRST_PLAYER"), F.when(F.col("kind") == "CREATE_GAME", F.col("seq"))).alias("first_player"),
-        F.max_by(
-            int_tag("TURN"),
-            F.when((F.col("entity_id") == 1) & tag_value("TURN").isNotNull(), F.col("seq")),
-        ).alias("turns"),
-    )
-    listed = _friendly(parsed_manifest)
-    return games.join(listed, "game_id", "left").select(
+    facts = game_facts(packet_state(packets))
+    return games_with_friendly(facts, parsed_manifest).select(
         "game_id",
-        F.col("first_player").cast("int"),
+        "first_player",
         F.col("friendly_player").cast("int"),
-        F.coalesce("turns", F.lit(0)).cast("int").alias("turns"),
+        "turns",
     )
 
 
-def final_turns(unique: DataFrame) -> DataFrame:
+def final_turns(packets: DataFrame) -> DataFrame:
     """Per game, the TURN value last set on the game entity, 0 if never set."""
-    t = F.when(F.col("entity_id") == 1, int_tag("TURN"))
-    return unique.groupBy("game_id").agg(F.max_by(t, F.when(t.isNotNull(), F.col("seq"))).alias("turns")).select(
-        "game_id", F.coalesce("turns", F.lit(0)).cast("int").alias("turns")
-    )
+    return game_facts(packet_state(packets)).select("game_id", "turns")
 
 
-def _friendly(parsed_manifest: DataFrame) -> DataFrame:
-    ok = parsed_manifest.where(F.col("status") == "ok")
-    return ok.groupBy("game_id").agg(
-        F.max_by("friendly_player", F.struct("listed_at", "line_no")).alias("friendly_player")
-    )
+PLAYER_FIELDS = {
+    "entity_id": "{s}",
+    "hero": "hero{s}",
+    "outcome": "outcome{s}",
+    "fatigue": "fatigue{s}",
+    "hero_power_uses": "hero_power_uses{s}",
+}
 
 
-def player_summary(packets: DataFrame) -> DataFrame:
-    """One row per game and seat: starting hero, final play state, fatigue and hero-power uses."""
-    u = unique_packets(packets)
-    return _player_summary(u)
-
-
-def _player_summary(u: DataFrame) -> DataFrame:
-    def last_set(tag):
-        v = tag_value(tag)
-        return F.max_by(v, F.when(v.isNotNull(), F.col("seq")))
-
-    players = u.where(F.col("entity_id").isin(2, 3)).groupBy("game_id", "entity_id").agg(
-        F.count_if(F.col("kind") == "PLAYER").alias("player_packets"),
-        F.min_by(int_tag("HERO_ENTITY"), F.when(F.col("kind") == "PLAYER", F.col("seq"))).alias("hero_entity"),
-        last_set("PLAYSTATE").alias("outcome"),
-        last_set("FATIGUE").alias("fatigue"),
-        last_set("HERO_POWER_USES").alias("hero_power_uses"),
-    ).where(F.col("player_packets") > 0)
-    cards = entity_cards(u).select("game_id", F.col("entity_id").alias("hero_entity"), F.col("final_card_id").alias("hero"))
-    return players.join(cards, ["game_id", "hero_entity"], "left").select(
+def players_of(facts: DataFrame) -> DataFrame:
+    """Per game and seat with a PLAYER packet: player entity, starting hero, outcome, fatigue, hero-power uses."""
+    fields = {k: v for k, v in PLAYER_FIELDS.items() if k != "entity_id"}
+    rows = _seat_rows(facts, fields)
+    return rows.select(
         "game_id",
-        _seat_of_player_entity().alias("seat"),
-        F.col("entity_id").cast("int"),
+        F.col("seat").cast("int"),
+        (F.col("seat") + 1).cast("int").alias("entity_id"),
         "hero",
-        F.coalesce("outcome", F.lit("PLAYING")).alias("outcome"),
-        F.coalesce(F.col("fatigue").try_cast("int"), F.lit(0)).alias("fatigue"),
-        F.coalesce(F.col("hero_power_uses").try_cast("int"), F.lit(0)).alias("hero_power_uses"),
+        "outcome",
+        "fatigue",
+        "hero_power_uses",
     )
 
 
+def player_summary(packets: DataFrame) -> DataFrame:
+    """One row per game and seat: starting hero, final play state, fatigue and hero-power uses."""
+    return players_of(game_facts(packet_state(packets)))
+
+
 def card_plays(packets: DataFrame, card_ids: list[str] | None = None) -> DataFrame:
     """One row per PLAY block (any depth), with state read before the block packet.
 
@@ -136,7 +134,7 @@ def card_plays(packets: DataFrame, card_ids: list[str] | None = None) -> DataFra
     known then; ``final_card_id`` what the game finally reveals.
     """
     s = packet_state(packets)
-    plays = s.where((F.col("kind") == "BLOCK_START") & (F.col("block_type") == "PLAY") & F.col("controller").isNotNull())
+    plays = s.where(is_play())
     if card_ids is not None:
         plays = plays.where(F.col("final_card_id").isin(list(card_ids)))
     return plays.select(
@@ -154,13 +152,7 @@ def card_plays(packets: DataFrame, card_ids: list[str] | None = None) -> DataFra
 def card_draws(packets: DataFrame, from_zone: str = "DECK", to_zone: str = "HAND") -> DataFrame:
     """One row per move of an entity from deck to hand, with turn and controller before it."""
     s = packet_state(packets)
-    draws = s.where(
-        F.col("kind").isin("SHOW_ENTITY", "TAG_CHANGE")
-        & (F.col("set_zone") == to_zone)
-        & (F.col("zone") == from_zone)
-        & F.col("controller").isNotNull()
-    )
-    return draws.select(
+    return s.where(is_draw(from_zone, to_zone)).select(
         "game_id",
         "seq",
         F.col("turn").cast("int"),
@@ -171,33 +163,9 @@ def card_draws(packets: DataFrame, from_zone: str = "DECK", to_zone: str = "HAND
     )
 
 
-def match_choices(packets: DataFrame, deduplicated: bool = False) -> DataFrame:
+def match_choices(packets: DataFrame) -> DataFrame:
     """Pair every choice response with the latest earlier offer of the same choice id."""
-    u = packets if deduplicated else unique_packets(packets)
-    responses = u.where(F.col("kind") == "SEND_CHOICES").select(
-        "game_id", "choice_id", "seq", F.col("options").alias("picked")
-    )
-    offers = u.where(F.col("kind") == "CHOICES").select(
-        "game_id",
-        "choice_id",
-        "seq",
-        F.struct(
-            F.col("seq").alias("offer_seq"),
-            "choice_type",
-            "source_entity_id",
-            F.col("entity_id").alias("offer_entity_id"),
-            F.col("options").alias("offered"),
-        ).alias("offer"),
-    )
-    paired = as_of(responses, offers, ["game_id", "choice_id"], ["offer"])
-    n = F.coalesce(F.size("picked"), F.lit(0))
-    status = (
-        F.when(F.col("offer").isNull(), "orphan")
-        .when(F.col("offer.choice_type") == "MULLIGAN", "ok")
-        .when(n == 1, "ok")
-        .when(n > 1, "multiple_picks")
-        .otherwise("no_pick")
-    )
+    paired = paired_choices(packets)
     return paired.select(
         "game_id",
         F.col("seq").cast("long"),
@@ -207,62 +175,14 @@ def match_choices(packets: DataFrame, deduplicated: bool = False) -> DataFrame:
         F.col("offer.source_entity_id").cast("int").alias("source_entity_id"),
         F.col("offer.offered").alias("offered"),
         "picked",
-        status.alias("status"),
-        F.col("offer.offer_entity_id").cast("int").alias("offer_entity_id"),
+        choice_status().alias("status"),
     )
 
 
-def answered_offers(u: DataFrame) -> DataFrame:
-    """Offers with their first answer: one row per CHOICES packet that some response pairs with."""
-    matched = match_choices(u, deduplicated=True).where(F.col("offer_seq").isNotNull())
-    return matched.groupBy("game_id", "offer_seq").agg(
-        F.min_by(
-            F.struct(
-                F.col("seq").alias("response_seq"),
-                "choice_id",
-                "choice_type",
-                "source_entity_id",
-                "offer_entity_id",
-                "offered",
-                "picked",
-            ),
-            F.col("seq"),
-        ).alias("a")
-    ).select("game_id", F.col("offer_seq").alias("seq"), "a.*")
-
-
-def resolved_offers(u: DataFrame, offers: DataFrame) -> DataFrame:
-    """Attach card ids to an offer's source, options and pick, as known at the offer.
-
-    ``offers`` holds game_id, seq (the offer), source_entity_id, offered (entity
-    ids) and picked (entity ids). Each option resolves to the card known at or
-    before the offer, else the entity's last card in the game, else null.
-    """
-    opts = offers.select("game_id", "seq", F.posexplode("offered").alias("pos", "entity_id"))
-    opt_probes = opts.select("game_id", "entity_id", "seq", "pos", F.lit("option").alias("role"))
-    pick_probes = offers.select(
-        "game_id", F.try_element_at("picked", F.lit(1)).alias("entity_id"), "seq", F.lit(-1).alias("pos"), F.lit("pick").alias("role")
-    )
-    src_probes = offers.select(
-        "game_id", F.col("source_entity_id").alias("entity_id"), "seq", F.lit(-2).alias("pos"), F.lit("source").alias("role")
-    )
-    looked = card_lookup(opt_probes.unionByName(pick_probes).unionByName(src_probes), u)
-    card = F.coalesce("card_at", "card_final")
-    per_offer = looked.groupBy("game_id", "seq").agg(
-        F.array_sort(
-            F.collect_list(F.when(F.col("role") == "option", F.struct("pos", card.alias("card"), F.col("card_at").alias("card_then"))))
-        ).alias("opt_cards"),
-        F.max(F.when(F.col("role") == "pick", card)).alias("picked_card"),
-        F.max(F.when(F.col("role") == "source", F.col("card_final"))).alias("source_card_id"),
-    )
-    cols = [c for c in offers.columns]
-    return offers.alias("o").join(per_offer.alias("r"), ["game_id", "seq"], "left").select(
-        *cols,
-        F.transform(F.coalesce("opt_cards", F.array()), lambda x: x["card"]).alias("option_cards"),
-        F.try_element_at(F.coalesce("opt_cards", F.array()), F.lit(1))["card_then"].alias("first_option_then"),
-        "picked_card",
-        "source_card_id",
-    )
+def offers_from(packets: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """Answered offers with cards resolved at the offer (see :func:`resolve_offers`)."""
+    facts = facts if facts is not None else game_facts(packet_state(packets))
+    return resolve_offers(answered_offers(packets), facts)
 
 
 def choice_events(
@@ -277,62 +197,58 @@ def choice_events(
     Exactly one pick is required; ``n_options`` drops offers of another size and
     ``require_revealed`` those whose first option was still hidden at the offer.
     """
-    s = packet_state(packets)
-    u = s
-    answered = answered_offers(u).where(
+    answered = answered_offers(packets).where(
         (F.coalesce(F.col("choice_type"), F.lit("")) != "MULLIGAN") & (F.size("picked") == 1)
     )
     if n_options is not None:
         answered = answered.where(F.size("offered") == n_options)
     if choice_type is not None:
         answered = answered.where(F.col("choice_type") == choice_type)
-    turns = s.where(F.col("kind") == "CHOICES").select("game_id", "seq", "turn")
-    resolved = resolved_offers(u, answered).where(F.col("source_card_id") == source_card)
+    facts = game_facts(packet_state(packets)).select("game_id", "reveals", "turn_marks")
+    resolved = resolve_offers(answered, facts).where(F.col("source_card_id") == source_card)
     if require_revealed:
         resolved = resolved.where(F.col("first_option_then").isNotNull())
     slot = F.array_position("offered", F.try_element_at("picked", F.lit(1)))
-    return resolved.join(turns, ["game_id", "seq"], "left").select(
+    return resolved.select(
         "game_id",
         F.col("seq").cast("long"),
         F.col("choice_id").cast("int"),
         F.col("turn").cast("int"),
-        _seat_of_player_entity("offer_entity_id").alias("seat"),
+        (F.col("offer_entity_id") - 1).cast("int").alias("seat"),
         "source_card_id",
-        F.col("option_cards").alias("options"),
+        "options",
         F.col("picked_card").alias("picked"),
         F.when(slot > 0, slot).cast("int").alias("picked_slot"),
     )
 
 
+def decks_of(facts: DataFrame) -> DataFrame:
+    """Per game and seat with a PLAYER packet: the sorted distinct revealed starting-deck cards."""
+    return _seat_rows(facts, {"deck": "deck{s}"}).select(
+        "game_id", F.col("seat").cast("int"), "deck", F.size("deck").cast("int").alias("size")
+    )
+
+
 def initial_decks(packets: DataFrame, cards: DataFrame | None = None, collectible_only: bool = False) -> DataFrame:
-    """Per game and seat, the sorted distinct revealed cards of the starting deck."""
-    u = unique_packets(packets)
-    return _initial_decks(u, cards, collectible_only)
-
-
-def _initial_decks(u: DataFrame, cards: DataFrame | None = None, collectible_only: bool = False) -> DataFrame:
-    starters = u.where(
-        (F.col("kind") == "FULL_ENTITY") & (tag_value("ZONE") == "DECK") & tag_value("CREATOR").isNull()
-    ).select("game_id", "entity_id", int_tag("CONTROLLER").alias("seat")).where(F.col("seat").isNotNull())
-    finals = entity_cards(u).select("game_id", "entity_id", "final_card_id")
-    revealed = starters.join(finals, ["game_id", "entity_id"]).where(F.col("final_card_id").isNotNull())
-    if collectible_only:
-        if cards is None:
-            raise ValueError("collectible_only needs the card catalogue")
-        from duelframe.functions.sizing import bounded_broadcast
-
-        keep = bounded_broadcast(cards.where(F.col("collectible")).select(F.col("card_id").alias("final_card_id")))
-        revealed = revealed.join(keep, "final_card_id", "left_semi")
-    decks = revealed.groupBy("game_id", "seat").agg(F.array_sort(F.collect_set("final_card_id")).alias("deck"))
-    seats = u.where((F.col("kind") == "PLAYER") & F.col("entity_id").isin(2, 3)).select(
-        "game_id", _seat_of_player_entity().alias("seat")
-    ).distinct()
-    return seats.join(decks, ["game_id", "seat"], "left").select(
-        "game_id",
-        F.col("seat").cast("int"),
-        F.coalesce("deck", F.array().cast("array<string>")).alias("deck"),
-        F.coalesce(F.size("deck"), F.lit(0)).cast("int").alias("size"),
+    """Per game and seat, the sorted distinct revealed cards of the starting deck.
+
+    With ``collectible_only`` the cards are kept only when the catalogue marks
+    them collectible; the filter is an array function against a broadcast
+    set of collectible ids, bounded by the catalogue size.
+    """
+    decks = decks_of(game_facts(packet_state(packets)))
+    if not collectible_only:
+        return decks
+    if cards is None:
+        raise ValueError("collectible_only needs the card catalogue")
+    from duelframe.functions.sizing import bounded_broadcast
+
+    keep = bounded_broadcast(cards.where(F.col("collectible")).select(F.col("card_id").alias("_card")))
+    items = decks.select("game_id", "seat", F.explode_outer("deck").alias("_card"))
+    kept = items.join(keep.withColumn("_keep", F.lit(True)), "_card", "left").groupBy("game_id", "seat").agg(
+        F.array_sort(F.collect_list(F.when(F.col("_keep"), F.col("_card")))).alias("deck")
     )
+    return kept.select("game_id", F.col("seat").cast("int"), "deck", F.size("deck").cast("int").alias("size"))
 
 
 def triggered_effects(packets: DataFrame, card_id: str | None = None) -> DataFrame:
@@ -341,25 +257,37 @@ def triggered_effects(packets: DataFrame, card_id: str | None = None) -> DataFra
     Games whose blocks do not balance are skipped. A FULL_ENTITY counts only
     when that POWER block is its innermost enclosing block.
     """
-    from duelframe.operators.state import enclosing_blocks
+    state = packet_state(packets)
+    balanced = game_facts(state).where(F.col("balanced")).select("game_id")
+    tree = block_tree(state).join(balanced, "game_id", "left_semi")
+    return effects_of(tree, card_id).drop("end")
+
 
-    u = unique_packets(packets)
-    enc = enclosing_blocks(u)
-    finals = entity_cards(u).select("game_id", "entity_id", "final_card_id")
-    plays = enc.where((F.col("kind") == "BLOCK_START") & (F.col("block_type") == "PLAY"))
+def effects_of(tree: DataFrame, card_id: str | None = None) -> DataFrame:
+    """Per PLAY start of a :func:`block_tree` frame: its first direct POWER child of the same
+    entity and that block's first direct FULL_ENTITY child.
+
+    The three kinds of rows are grouped by the block they belong to, keyed by
+    (game_id, play seq), which the game partitioning already satisfies.
+    """
+    kind, btype = F.col("kind"), F.col("block_type")
+    play_row = (kind == "BLOCK_START") & (btype == "PLAY")
+    power_row = (
+        (kind == "BLOCK_START")
+        & (btype == "POWER")
+        & (F.col("parent.block_type") == "PLAY")
+        & (F.col("parent.entity_id") == F.col("entity_id"))
+    )
+    created_row = (kind == "FULL_ENTITY") & (F.col("parent.block_type") == "POWER")
+    plays = tree.where(play_row)
     if card_id is not None:
-        plays = plays.join(finals, ["game_id", "entity_id"]).where(F.col("final_card_id") == card_id)
-    powers = enc.where(
-        (F.col("kind") == "BLOCK_START")
-        & (F.col("block_type") == "POWER")
-        & (F.col("parent_type") == "PLAY")
-        & (F.col("parent_entity") == F.col("entity_id"))
-    ).groupBy("game_id", F.col("parent_seq").alias("seq")).agg(F.min("seq").alias("power_seq"))
-    created = enc.where((F.col("kind") == "FULL_ENTITY") & (F.col("parent_type") == "POWER")).groupBy(
-        "game_id", F.col("parent_seq").alias("power_seq")
-    ).agg(F.min_by(F.struct(F.col("seq").alias("created_seq"), F.col("card_id").alias("created_card_id")), "seq").alias("c"))
+        plays = plays.where(F.col("final_card_id") == card_id)
+    powers = tree.where(power_row).groupBy("game_id", F.col("parent.seq").alias("seq")).agg(F.min("seq").alias("power_seq"))
+    created = tree.where(created_row).groupBy("game_id", F.col("parent.seq").alias("power_seq")).agg(
+        F.min_by(F.struct(F.col("seq").alias("created_seq"), F.col("card_id").alias("created_card_id")), "seq").alias("c")
+    )
     return (
-        plays.select("game_id", "seq", "entity_id")
+        plays.select("game_id", "seq", "entity_id", "end")
         .join(powers, ["game_id", "seq"], "left")
         .join(created, ["game_id", "power_seq"], "left")
         .select(
@@ -369,22 +297,32 @@ def triggered_effects(packets: DataFrame, card_id: str | None = None) -> DataFra
             F.col("power_seq").cast("long"),
             F.col("c.created_seq").cast("long").alias("created_seq"),
             F.col("c.created_card_id").alias("created_card_id"),
+            "end",
         )
     )
 
 
 def with_outcome(plays: DataFrame, players: DataFrame) -> DataFrame:
-    """Attach the final result of the play's seat and of the other seat to every play."""
-    own = players.select("game_id", "seat", F.col("outcome"))
-    opp = players.select("game_id", (3 - F.col("seat")).alias("seat"), F.col("outcome").alias("opponent_outcome"))
-    has_own = players.select("game_id", "seat", F.lit(True).alias("_has"))
-    joined = plays.join(own, ["game_id", "seat"], "left").join(opp, ["game_id", "seat"], "left").join(
-        has_own, ["game_id", "seat"], "left"
+    """Attach the final result of the play's seat and of the other seat to every play.
+
+    ``players`` is at most two rows per game; it is folded to one row per game
+    so the join is keyed by ``game_id`` alone and can never repeat a play.
+    """
+    per_game = players.groupBy("game_id").agg(
+        *[F.max(F.when(F.col("seat") == s, F.col("outcome"))).alias(f"o{s}") for s in SEATS],
+        *[F.max(F.col("seat") == s).alias(f"has{s}") for s in SEATS],
     )
-    return joined.select(
+    own = _by_seat(F.col("seat"), "o")
+    other = _by_seat(3 - F.col("seat"), "o")
+    has_own = _by_seat(F.col("seat"), "has")
+    return plays.join(per_game, "game_id", "left").select(
         "game_id",
         F.col("seq").cast("long"),
         F.col("seat").cast("int"),
-        "outcome",
-        F.when(F.col("_has"), F.col("opponent_outcome")).alias("opponent_outcome"),
+        own.alias("outcome"),
+        F.when(F.coalesce(has_own, F.lit(False)), other).alias("opponent_outcome"),
     )
+
+
+def _by_seat(seat: Column, prefix: str) -> Column:
+    return F.when(seat == 1, F.col(f"{prefix}1")).when(seat == 2, F.col(f"{prefix}2"))

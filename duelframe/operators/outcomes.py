@@ -145,17 +145,19 @@ def counter_picks(sides: DataFrame, n_popular: int = 20, k: int = 5, deck_min_ga
     )
 
 
-def player_perspective(draft_games: DataFrame, picks: DataFrame) -> DataFrame:
+def player_perspective(draft_games: DataFrame) -> DataFrame:
     """Each draft game as the recording player versus the other.
 
-    ``draft_games`` are the draft report rows; ``picks`` the class picks with
-    their real offering seat (the first pick of a seat counts).
+    ``draft_games`` are draft report rows with ``picks``, both answers in
+    order with their real offering seat; a seat's first pick counts as its pick.
     """
-    per_seat = picks.groupBy("game_id", "seat").agg(F.min_by(F.struct("pick", "options"), "response_seq").alias("p"))
-    seats = per_seat.groupBy("game_id").agg(
-        *[F.max(F.when(F.col("seat") == s, F.col("p"))).alias(f"p{s}") for s in (1, 2)]
-    )
-    g = draft_games.where(F.col("friendly_player").isNotNull()).join(seats, "game_id", "left")
+    g = draft_games.where(F.col("friendly_player").isNotNull())
+
+    def first_of_seat(s):
+        mine = F.filter("picks", lambda p: p["seat"] == s)
+        return F.try_element_at(mine, F.lit(1))
+
+    g = g.select("*", first_of_seat(1).alias("p1"), first_of_seat(2).alias("p2"))
     own = F.col("friendly_player")
     mine = F.when(own == 1, F.col("p1")).otherwise(F.col("p2"))
     theirs = F.when(own == 1, F.col("p2")).otherwise(F.col("p1"))

@@ -2,6 +2,9 @@
 
 A rejected game is dropped whole by every strict report; it is never half
 processed and never silently lost: it is listed with the rule it breaks.
+The block and start rules come from the per-game facts, the choice rules
+from the choice packets alone; both are one row per game, joined on
+``game_id``.
 """
 
 from __future__ import annotations
@@ -9,34 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duelframe.operators.events import match_choices
-from duelframe.operators.state import unbalanced_games, unique_packets
+from duelframe.operators.gamelog import choice_rejections, game_facts, packet_state
 
 REASONS = ("unbalanced_blocks", "orphan_response", "multiple_picks", "no_start")
 
 
+def with_reasons(facts: DataFrame, packets: DataFrame) -> DataFrame:
+    """Game facts with ``reasons``: the array of rules the game breaks, empty when none."""
+    flags = choice_rejections(packets)
+    j = facts.join(flags, "game_id", "left")
+    no_start = (F.col("creates") == 0) | ~F.col("has_player1") | ~F.col("has_player2")
+    checks = [
+        ("unbalanced_blocks", ~F.col("balanced")),
+        ("orphan_response", F.coalesce(F.col("orphan_response"), F.lit(False))),
+        ("multiple_picks", F.coalesce(F.col("multiple_picks"), F.lit(False))),
+        ("no_start", no_start),
+    ]
+    reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in checks]), lambda r: r.isNotNull())
+    return j.withColumn("reasons", reasons).drop("orphan_response", "multiple_picks")
+
+
+def accepted_facts(packets: DataFrame) -> DataFrame:
+    """Facts of the games that break no rule."""
+    return with_reasons(game_facts(packet_state(packets)), packets).where(F.size("reasons") == 0)
+
+
 def quarantine_games(packets: DataFrame) -> DataFrame:
     """One row per (game, reason) for every structural rule the game breaks."""
-    u = unique_packets(packets)
-    unbalanced = unbalanced_games(u, deduplicated=True).select("game_id", F.lit("unbalanced_blocks").alias("reason"))
-    matched = match_choices(u, deduplicated=True)
-    orphan = matched.where(F.col("status") == "orphan").select("game_id", F.lit("orphan_response").alias("reason"))
-    picks = matched.where(F.col("status").isin("multiple_picks", "no_pick")).select(
-        "game_id", F.lit("multiple_picks").alias("reason")
-    )
-    starts = u.groupBy("game_id").agg(
-        F.count_if(F.col("kind") == "CREATE_GAME").alias("creates"),
-        F.count_distinct(F.when((F.col("kind") == "PLAYER") & F.col("entity_id").isin(2, 3), F.col("entity_id"))).alias("players"),
-    )
-    no_start = starts.where((F.col("creates") == 0) | (F.col("players") < 2)).select(
-        "game_id", F.lit("no_start").alias("reason")
-    )
-    return unbalanced.unionByName(orphan).unionByName(picks).unionByName(no_start).distinct()
+    facts = game_facts(packet_state(packets)).select("game_id", "balanced", "creates", "has_player1", "has_player2")
+    return with_reasons(facts, packets).select("game_id", F.explode("reasons").alias("reason"))
 
 
 def drop_rejected(df: DataFrame, rejected: DataFrame) -> DataFrame:
     """Rows of ``df`` whose game is not listed in ``rejected`` (a left anti join on game_id)."""
-    return df.join(rejected.select("game_id").distinct(), "game_id", "left_anti")
+    return df.join(rejected.select("game_id"), "game_id", "left_anti")
 
 
 def split_games(packets: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -57,29 +66,42 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
 
 
 def load_audit(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
-    """Counts of processed, accepted and rejected games, rejections per reason, and manifest lines."""
-    games = packets.select("game_id").distinct()
-    rejected = quarantine_games(packets)
-    g = games.agg(F.count(F.lit(1)).alias("n"))
-    r = rejected.agg(F.count_distinct("game_id").alias("n"))
-    per_reason = rejected.groupBy("reason").agg(F.count_distinct("game_id").alias("value")).select(
-        F.concat(F.lit("reason:"), F.col("reason")).alias("metric"), "value"
+    """Counts of processed, accepted and rejected games, rejections per reason, and manifest lines.
+
+    Everything is counted in a few global aggregates over one row per game
+    and one row per manifest line; each produces a single small row.
+    """
+    facts = game_facts(packet_state(packets)).select("game_id", "balanced", "creates", "has_player1", "has_player2")
+    games = with_reasons(facts, packets)
+    listed = parsed_manifest.where(F.col("status") == "ok").select("game_id").distinct().withColumn("_listed", F.lit(True))
+    g = games.join(listed, "game_id", "left")
+    per_game = g.agg(
+        F.count(F.lit(1)).alias("games_total"),
+        F.count_if(F.size("reasons") > 0).alias("games_rejected"),
+        F.count_if(F.size("reasons") == 0).alias("games_ok"),
+        F.count_if(F.col("_listed").isNull()).alias("games_unlisted"),
+        *[F.count_if(F.array_contains("reasons", r)).alias(f"reason:{r}") for r in REASONS],
     )
     lines = parsed_manifest.agg(
         F.count(F.lit(1)).alias("lines_total"), F.count_if(F.col("status") == "rejected").alias("lines_rejected")
     )
-    listed = parsed_manifest.where(F.col("status") == "ok").select("game_id").distinct()
-    unlisted = games.join(listed, "game_id", "left_anti").agg(F.count(F.lit(1)).alias("n"))
-    totals = (
-        g.select(F.lit("games_total").alias("metric"), F.col("n").alias("value"))
-        .unionByName(r.select(F.lit("games_rejected").alias("metric"), F.col("n").alias("value")))
-        .unionByName(lines.select(F.lit("lines_total").alias("metric"), F.col("lines_total").alias("value")))
-        .unionByName(lines.select(F.lit("lines_rejected").alias("metric"), F.col("lines_rejected").alias("value")))
-        .unionByName(unlisted.select(F.lit("games_unlisted").alias("metric"), F.col("n").alias("value")))
-    )
-    ok = (
-        g.select(F.lit(1).alias("_k"), F.col("n").alias("total"))
-        .join(r.select(F.lit(1).alias("_k"), F.col("n").alias("bad")), "_k")
-        .select(F.lit("games_ok").alias("metric"), (F.col("total") - F.col("bad")).alias("value"))
+    metrics = ["games_total", "games_rejected", "games_ok", "games_unlisted"]
+    long_games = per_game.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(m).alias("metric"), F.col(f"`{m}`").cast("long").alias("value")) for m in metrics],
+                *[
+                    F.struct(F.lit(f"reason:{r}").alias("metric"), F.col(f"`reason:{r}`").cast("long").alias("value"))
+                    for r in REASONS
+                ],
+            )
+        )
+    ).where(~F.col("metric").startswith("reason:") | (F.col("value") > 0))
+    long_lines = lines.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("value")) for m in ("lines_total", "lines_rejected")]
+            )
+        )
     )
-    return totals.unionByName(ok).unionByName(per_reason).select("metric", F.col("value").cast("long"))
+    return long_games.unionByName(long_lines)

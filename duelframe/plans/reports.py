@@ -1,172 +1,175 @@
 """The game reports: timeline, draft, deck, effect and discover reports, and card impact.
 
 Each is one lazy plan from the raw packet table (plus the manifest where the
-recording player is needed). Games that break the log's structural rules are
-dropped whole before any row is produced.
+recording player is needed), built on the per-game facts of
+:mod:`duelframe.operators.gamelog`: the full packet table is shuffled once,
+by game, and every report row is a projection of one game's facts, joined on
+``game_id`` to small per-game tables (manifest listing, rule checks, offers).
+Strict reports drop games that break the log's structural rules whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelframe.operators import events as E
-from duelframe.operators.quality import drop_rejected, quarantine_games
-from duelframe.operators.state import (
-    hero_state_at,
+from duelframe.operators.gamelog import (
+    CARD_TURN,
+    block_tree,
+    card_at,
+    controller_before,
+    current_player_before,
+    game_facts,
+    hero_before,
     packet_state,
-    play_blocks_at_end,
-    unbalanced_games,
-    unique_packets,
+    paired_choices,
+    resolve_offers,
+    answered_offers,
+    vital_before,
 )
+from duelframe.operators.quality import with_reasons
 
-CARD_TURN = "array<struct<card_id:string,turn:int>>"
+GAME_COLUMNS = ["game_id", "first_player", "friendly_player", "hero1", "hero2", "outcome1", "outcome2", "turns"]
 
 
-def _in_order(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Collect (card_id, turn) per key in seq order; the list of one player is bounded by one game."""
-    return rows.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("seq", F.col("final_card_id").alias("card_id"), "turn"))).alias("_l")
-    ).select(*keys, F.transform("_l", lambda x: F.struct(x["card_id"].alias("card_id"), x["turn"].cast("int").alias("turn"))).alias(name))
+def _accepted_games(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
+    facts = with_reasons(game_facts(packet_state(packets)), packets).where(F.size("reasons") == 0)
+    return E.games_with_friendly(facts, parsed_manifest).withColumn(
+        "friendly_player", F.col("friendly_player").cast("int")
+    )
 
 
 def game_context(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
     """Per game: first and recording player, turns, and both seats' hero, outcome, fatigue."""
-    games = E.game_summary(packets, parsed_manifest)
-    players = E.player_summary(packets)
-    per_seat = players.groupBy("game_id").agg(
-        *[
-            F.max(F.when(F.col("seat") == s, F.col(c))).alias(f"{c}{s}")
-            for s in (1, 2)
-            for c in ("hero", "outcome", "fatigue", "hero_power_uses")
-        ]
-    )
-    return games.join(per_seat, "game_id", "left")
+    facts = game_facts(packet_state(packets))
+    return E.games_with_friendly(facts, parsed_manifest).withColumn("friendly_player", F.col("friendly_player").cast("int"))
 
 
 def timeline_report(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
     """Per game and seat: the game summary, and the drawn and played cards with turns, in log order."""
-    good = drop_rejected(packets, quarantine_games(packets))
-    games = E.game_summary(good, parsed_manifest)
-    players = E.player_summary(good)
-    drawn = _in_order(E.card_draws(good), ["game_id", "seat"], "drawn")
-    played = _in_order(E.card_plays(good), ["game_id", "seat"], "played")
-    empty = F.array().cast(CARD_TURN)
-    return (
-        players.join(games, "game_id")
-        .join(drawn, ["game_id", "seat"], "left")
-        .join(played, ["game_id", "seat"], "left")
-        .select(
-            "game_id",
-            F.col("seat").cast("int"),
-            "first_player",
-            "friendly_player",
-            "turns",
-            "hero",
-            "outcome",
-            "fatigue",
-            "hero_power_uses",
-            F.coalesce("drawn", empty).alias("drawn"),
-            F.coalesce("played", empty).alias("played"),
-        )
+    games = _accepted_games(packets, parsed_manifest)
+    fields = {
+        "hero": "hero{s}",
+        "outcome": "outcome{s}",
+        "fatigue": "fatigue{s}",
+        "hero_power_uses": "hero_power_uses{s}",
+        "drawn": "drawn{s}",
+        "played": "played{s}",
+    }
+    rows = E._seat_rows(games, fields, keep=["first_player", "friendly_player", "turns"])
+    return rows.select(
+        "game_id",
+        F.col("seat").cast("int"),
+        "first_player",
+        "friendly_player",
+        "turns",
+        "hero",
+        "outcome",
+        "fatigue",
+        "hero_power_uses",
+        F.col("drawn").cast(CARD_TURN),
+        F.col("played").cast(CARD_TURN),
     )
 
 
-def draft_picks(packets: DataFrame, source_card: str = "TBX_017", n_options: int = 3) -> DataFrame:
-    """Class picks of the draft card: answered GENERAL offers with three options and one pick.
+def draft_picks(packets: DataFrame, facts: DataFrame, source_card: str = "TBX_017", n_options: int = 3) -> DataFrame:
+    """Class picks of the draft card: answers to GENERAL offers with three options and one pick.
 
     One row per answer with the offering seat, the picked card and the offered
-    cards in offer order, each as known at the offer (else as finally revealed).
+    cards in offer order, each as known at the offer (else as finally
+    revealed). ``facts`` supplies the games' card histories.
     """
-    u = unique_packets(packets)
-    matched = E.match_choices(u, deduplicated=True).where(
-        (F.col("status") == "ok")
-        & (F.col("choice_type") == "GENERAL")
-        & (F.size("offered") == n_options)
+    paired = paired_choices(packets).where(
+        (F.col("offer.choice_type") == "GENERAL")
+        & (F.size("offer.offered") == n_options)
         & (F.size("picked") == 1)
     )
-    offers = matched.select(
+    offers = paired.select(
         "game_id",
-        F.col("offer_seq").alias("seq"),
+        F.col("offer.offer_seq").alias("seq"),
         F.col("seq").alias("response_seq"),
-        "source_entity_id",
-        "offer_entity_id",
-        "offered",
+        F.col("offer.source_entity_id").alias("source_entity_id"),
+        F.col("offer.offer_entity_id").alias("offer_entity_id"),
+        F.col("offer.offered").alias("offered"),
         "picked",
     )
-    resolved = E.resolved_offers(u, offers).where(F.col("source_card_id") == source_card)
-    return resolved.select(
+    resolved = resolve_offers(offers, facts.select("game_id", "reveals", "turn_marks"))
+    return resolved.where(F.col("source_card_id") == source_card).select(
         "game_id",
         "response_seq",
         (F.col("offer_entity_id") - 1).cast("int").alias("seat"),
         F.col("picked_card").alias("pick"),
-        F.col("option_cards").alias("options"),
+        "options",
     )
 
 
+def draft_games(packets: DataFrame, parsed_manifest: DataFrame, source_card: str = "TBX_017") -> DataFrame:
+    """Draft report rows plus ``picks``: both picks in answer order with their offering seat."""
+    games = _accepted_games(packets, parsed_manifest)
+    picks = draft_picks(packets, games, source_card)
+    two = picks.groupBy("game_id").agg(
+        F.array_sort(F.collect_list(F.struct("response_seq", "pick", "options", "seat"))).alias("picks")
+    ).where(F.size("picks") == 2)
+    return games.join(two, "game_id").select(*GAME_COLUMNS, "picks")
+
+
 def draft_report(packets: DataFrame, parsed_manifest: DataFrame, source_card: str = "TBX_017") -> DataFrame:
     """One row per game with exactly two class picks, their options and the game result."""
-    good = drop_rejected(packets, quarantine_games(packets))
-    picks = draft_picks(good, source_card)
-    two = picks.groupBy("game_id").agg(
-        F.array_sort(F.collect_list(F.struct("response_seq", "pick", "options", "seat"))).alias("p")
-    ).where(F.size("p") == 2)
-    ctx = game_context(good, parsed_manifest)
-    return two.join(ctx, "game_id").select(
-        "game_id",
-        "first_player",
-        "friendly_player",
-        "hero1",
-        "hero2",
-        "outcome1",
-        "outcome2",
-        "turns",
-        F.col("p")[0]["pick"].alias("pick1"),
-        F.col("p")[0]["options"].alias("pick1_options"),
-        F.col("p")[1]["pick"].alias("pick2"),
-        F.col("p")[1]["options"].alias("pick2_options"),
+    g = draft_games(packets, parsed_manifest, source_card)
+    return g.select(
+        *GAME_COLUMNS,
+        F.col("picks")[0]["pick"].alias("pick1"),
+        F.col("picks")[0]["options"].alias("pick1_options"),
+        F.col("picks")[1]["pick"].alias("pick2"),
+        F.col("picks")[1]["options"].alias("pick2_options"),
     )
 
 
 def deck_report(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
     """One row per game with both heroes, results, fatigue and revealed starting decks."""
-    good = drop_rejected(packets, quarantine_games(packets))
-    ctx = game_context(good, parsed_manifest)
-    decks = E.initial_decks(good).groupBy("game_id").agg(
-        *[F.max(F.when(F.col("seat") == s, F.col("deck"))).alias(f"deck{s}") for s in (1, 2)]
-    )
-    empty = F.array().cast("array<string>")
-    return ctx.join(decks, "game_id", "left").select(
-        "game_id",
-        "first_player",
-        "friendly_player",
-        "hero1",
-        "hero2",
-        "outcome1",
-        "outcome2",
-        "turns",
-        F.coalesce("fatigue1", F.lit(0)).cast("int").alias("fatigue1"),
-        F.coalesce("fatigue2", F.lit(0)).cast("int").alias("fatigue2"),
-        F.coalesce("deck1", empty).alias("deck1"),
-        F.coalesce("deck2", empty).alias("deck2"),
-    )
+    games = _accepted_games(packets, parsed_manifest)
+    return games.select(*GAME_COLUMNS, "fatigue1", "fatigue2", "deck1", "deck2")
+
 
+def _plays_at_end(packets: DataFrame, card_id: str, balanced_only: bool) -> DataFrame:
+    """PLAY blocks of entities whose last card is ``card_id``, with the state at the block's end.
 
-def _plays_of_card_at_end(packets: DataFrame, card_id: str) -> DataFrame:
-    s = packet_state(packets)
-    ends = play_blocks_at_end(s)
-    finals = E.entity_cards(s).select("game_id", "entity_id", "final_card_id")
-    return ends.join(finals, ["game_id", "entity_id"]).where(F.col("final_card_id") == card_id)
+    The closing BLOCK_END sets no tags, so the values read before it are the
+    state at the end. A block never closed is read at the end of the game.
+    Adds end_turn, end_current_player and end_controller (the played
+    entity's CONTROLLER at the end), plus the game's facts.
+    """
+    state = packet_state(packets)
+    facts = game_facts(state)
+    if balanced_only:
+        facts = facts.where(F.col("balanced"))
+    tree = block_tree(state).where(
+        (F.col("kind") == "BLOCK_START") & (F.col("block_type") == "PLAY") & (F.col("final_card_id") == card_id)
+    )
+    j = tree.join(facts, "game_id")
+    closed = F.col("end").isNotNull()
+    end_seq = F.when(closed, F.col("end.seq")).otherwise(F.lit(None).cast("long"))
+    return j.select(
+        "*",
+        F.when(closed, F.col("end.turn")).otherwise(F.col("turns")).alias("end_turn"),
+        F.when(closed, F.col("end.current_player"))
+        .otherwise(current_player_before(F.lit(2**62).cast("long")))
+        .alias("end_current_player"),
+        F.when(closed, controller_before(F.col("entity_id"), end_seq))
+        .otherwise(controller_before(F.col("entity_id"), F.lit(2**62).cast("long"), inclusive=True))
+        .alias("end_controller"),
+    )
 
 
 def effect_report(packets: DataFrame, card_id: str = "MRW_046", max_turn: int | None = None) -> DataFrame:
     """For each play of the summoning card: turn, players and what its own effect summoned."""
-    balanced = packets.join(unbalanced_games(packets), "game_id", "left_anti")
-    plays = _plays_of_card_at_end(balanced, card_id)
+    plays = _plays_at_end(packets, card_id, balanced_only=True)
     turn = F.coalesce(F.col("end_turn"), F.lit(0))
     if max_turn is not None:
         plays = plays.where(turn <= max_turn)
-    effects = E.triggered_effects(balanced).select("game_id", "seq", F.col("created_card_id").alias("summoned"))
+    state = packet_state(packets)
+    effects = E.effects_of(block_tree(state), card_id).select("game_id", "seq", F.col("created_card_id").alias("summoned"))
     return plays.join(effects, ["game_id", "seq"], "left").select(
         "game_id",
         F.col("seq").cast("long"),
@@ -180,18 +183,28 @@ def effect_report(packets: DataFrame, card_id: str = "MRW_046", max_turn: int |
 def effect_report_games(packets: DataFrame, parsed_manifest: DataFrame, card_id: str = "MRW_046", max_turn: int | None = None) -> DataFrame:
     """The game row of the effect report, for games with at least one reported play."""
     rows = effect_report(packets, card_id, max_turn).select("game_id").distinct()
-    ctx = game_context(packets, parsed_manifest)
-    return rows.join(ctx, "game_id").select(
-        "game_id", "first_player", "friendly_player", "hero1", "hero2", "outcome1", "outcome2", "turns"
-    )
+    return game_context(packets, parsed_manifest).join(rows, "game_id", "left_semi").select(*GAME_COLUMNS)
 
 
 def discover_report(packets: DataFrame, parsed_manifest: DataFrame, source_card: str = "ORN_233") -> DataFrame:
-    """One row per answered discover offer whose first option was revealed, with game context and hero state."""
-    offers = E.choice_events(packets, source_card=source_card, require_revealed=True, choice_type="GENERAL")
-    heroes = hero_state_at(packets).select("game_id", "seq", "health", "damage", "armor", "hero_entity")
+    """One row per answered discover offer whose first option was revealed, with game context and hero state.
+
+    Offers come from the choice packets; everything else (cards, turn, the
+    offering player's current hero and its vitals, both seats) is looked up
+    in the offer's own game facts after one join on ``game_id``.
+    """
+    offers = answered_offers(packets).where(
+        (F.col("choice_type") == "GENERAL") & (F.size("picked") == 1)
+    )
     ctx = game_context(packets, parsed_manifest)
-    return offers.join(heroes, ["game_id", "seq"], "left").join(ctx, "game_id", "left").select(
+    r = resolve_offers(offers, ctx).where(
+        (F.col("source_card_id") == source_card) & F.col("first_option_then").isNotNull()
+    )
+    seq = F.col("seq")
+    hero = hero_before(F.col("offer_entity_id"), seq)
+    r = r.withColumn("_hero", hero)
+    known = F.col("_hero").isNotNull()
+    return r.select(
         "game_id",
         F.col("seq").cast("long"),
         "first_player",
@@ -201,10 +214,10 @@ def discover_report(packets: DataFrame, parsed_manifest: DataFrame, source_card:
         F.col("outcome1").alias("state1"),
         F.col("outcome2").alias("state2"),
         "turn",
-        F.coalesce("health", F.lit(0)).cast("int").alias("health"),
-        F.coalesce("damage", F.lit(0)).cast("int").alias("damage"),
-        F.coalesce("armor", F.lit(0)).cast("int").alias("armor"),
-        "picked",
+        F.when(known, vital_before(F.col("_hero"), seq, "health")).otherwise(0).cast("int").alias("health"),
+        F.when(known, vital_before(F.col("_hero"), seq, "damage")).otherwise(0).cast("int").alias("damage"),
+        F.when(known, vital_before(F.col("_hero"), seq, "armor")).otherwise(0).cast("int").alias("armor"),
+        F.col("picked_card").alias("picked"),
         "options",
     )
 
@@ -212,18 +225,31 @@ def discover_report(packets: DataFrame, parsed_manifest: DataFrame, source_card:
 def event_impact(packets: DataFrame, card_id: str = "SLD_134") -> DataFrame:
     """Per number of turns left after the card was played: plays that ended in a win or a loss
     for the player on turn. Seat 1 wins only on WON; otherwise seat 2 wins."""
-    plays = _plays_of_card_at_end(packets, card_id).where(F.col("end_current_player").isNotNull())
-    games = E.final_turns(unique_packets(packets))
-    seat1 = E.player_summary(packets).where(F.col("seat") == 1).select("game_id", F.col("outcome").alias("o1"))
-    rows = plays.join(games, "game_id").join(seat1, "game_id", "left").select(
+    plays = _plays_at_end(packets, card_id, balanced_only=False).where(F.col("end_current_player").isNotNull())
+    rows = plays.select(
         (F.col("turns") - F.coalesce("end_turn", F.lit(0))).cast("int").alias("turns_left"),
-        (F.col("end_current_player") == F.when(F.col("o1") == "WON", 1).otherwise(2)).alias("win"),
+        (F.col("end_current_player") == F.when(F.col("outcome1") == "WON", 1).otherwise(2)).alias("win"),
     )
     counts = rows.groupBy("turns_left").agg(F.count_if("win").alias("wins"), F.count_if(~F.col("win")).alias("losses"))
+    # The axis has one row per turn count of one game: bounded by the longest game.
     top = counts.agg(F.max("turns_left").alias("hi"))
-    axis = top.select(F.explode(F.sequence(F.lit(0), F.col("hi"))).alias("turns_left")).where(F.col("hi") >= 0)
+    axis = top.select(F.explode(F.sequence(F.lit(0), F.col("hi"))).alias("turns_left")).where(F.col("turns_left") >= 0)
     return axis.join(counts, "turns_left", "left").select(
         F.col("turns_left").cast("int"),
         F.coalesce("wins", F.lit(0)).cast("long").alias("wins"),
         F.coalesce("losses", F.lit(0)).cast("long").alias("losses"),
     )
+
+
+__all__ = [
+    "card_at",
+    "deck_report",
+    "discover_report",
+    "draft_games",
+    "draft_report",
+    "effect_report",
+    "effect_report_games",
+    "event_impact",
+    "game_context",
+    "timeline_report",
+]

@@ -13,7 +13,6 @@ from duelframe.operators import choices as C
 from duelframe.operators import outcomes as O
 from duelframe.operators import stats as S
 from duelframe.operators.events import choice_events
-from duelframe.operators.quality import drop_rejected, quarantine_games
 from duelframe.plans import reports as R
 
 
@@ -37,10 +36,7 @@ def write_deck_study(packets: DataFrame, parsed_manifest: DataFrame, cards: Data
 
 def draft_perspective(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
     """Draft games restated from the recording player's side."""
-    good = drop_rejected(packets, quarantine_games(packets))
-    games = R.draft_report(packets, parsed_manifest)
-    picks = R.draft_picks(good)
-    return O.player_perspective(games, picks)
+    return O.player_perspective(R.draft_games(packets, parsed_manifest))
 
 
 def draft_outcome_study(packets: DataFrame, parsed_manifest: DataFrame, k: int = 5) -> DataFrame:
@@ -106,11 +102,10 @@ def choice_units(packets: DataFrame, parsed_manifest: DataFrame, cards: DataFram
     """
     from duelframe.functions.sizing import bounded_broadcast
     from duelframe.operators.events import final_turns, player_summary
-    from duelframe.operators.state import unique_packets
     from duelframe.sources.manifest import latest_listing
 
     batches = latest_listing(parsed_manifest).where(F.col("batch").isNotNull()).select("game_id", "batch")
-    turns = final_turns(unique_packets(packets))
+    turns = final_turns(packets)
     classes = bounded_broadcast(cards.select(F.col("card_id").alias("hero"), F.col("card_class").alias("cls")))
     players = player_summary(packets).join(classes, "hero", "left").select("game_id", "seat", "cls", (F.col("outcome") == "WON").alias("won"))
     opp = players.select("game_id", (3 - F.col("seat")).alias("seat"), F.col("cls").alias("opponent_class"))
