@@ -345,6 +345,15 @@ def best_moves(spark, folder):
     return OP.best_moves(prune_tree(spark, folder))
 
 
+# Streaming
+def incremental_load(spark, folder):
+    from duelframe.streaming.incremental import load_incremental, read_game_table
+
+    target = scratch_folder(spark, "game-table")
+    load_incremental(spark, folder, f"{target}/table", f"{target}/checkpoint", file_pattern="replay_packets*.parquet")
+    return read_game_table(spark, f"{target}/table")
+
+
 # Report files
 def write_tagged_report(spark, folder):
     out = RP.write_tagged_report(timeline_report(spark, folder), scratch_folder(spark, "tagged-report"))
