@@ -345,6 +345,14 @@ def best_moves(spark, folder):
     return OP.best_moves(prune_tree(spark, folder))
 
 
+# Warehouse
+def build_warehouse(spark, folder):
+    from duelframe.plans.warehouse import build_warehouse as build, warehouse_counts
+
+    paths = build(_packets(spark, folder), _manifest(spark, folder), scratch_folder(spark, "warehouse"))
+    return warehouse_counts(spark, paths)
+
+
 # Streaming
 def incremental_load(spark, folder):
     from duelframe.streaming.incremental import load_incremental, read_game_table
