@@ -326,3 +326,26 @@ def with_outcome(plays: DataFrame, players: DataFrame) -> DataFrame:
 
 def _by_seat(seat: Column, prefix: str) -> Column:
     return F.when(seat == 1, F.col(f"{prefix}1")).when(seat == 2, F.col(f"{prefix}2"))
+
+
+def seat_plays(facts: DataFrame) -> DataFrame:
+    """Every play from per-game facts: game_id, seat, the seat's starting ``hero``,
+    final_card_id, turn and ``game_time`` (the game's first log time).
+
+    The same rows as :func:`card_plays` for seats 1 and 2, read from the
+    facts' play lists so that hero and game time come along without a join.
+    """
+
+    def with_seat(s: int):
+        def item(x):
+            return F.struct(
+                F.lit(s).alias("seat"),
+                F.col(f"hero{s}").alias("hero"),
+                x["card_id"].alias("final_card_id"),
+                x["turn"].alias("turn"),
+            )
+
+        return item
+
+    items = F.concat(*[F.transform(f"played{s}", with_seat(s)) for s in SEATS])
+    return facts.select("game_id", F.col("first_logged_at").alias("game_time"), F.inline(items))

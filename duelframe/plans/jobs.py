@@ -287,15 +287,18 @@ def first_turn_lift_study(spark, folder):
 
 
 # Card usage
+def _seat_plays(spark, folder):
+    from duelframe.operators.gamelog import game_facts, packet_state
+
+    return E.seat_plays(game_facts(packet_state(_packets(spark, folder))))
+
+
 def usage_pivot(spark, folder):
-    p = _packets(spark, folder)
-    return S.usage_pivot(E.card_plays(p), E.player_summary(p), _cards(spark, folder))
+    return S.usage_pivot(_seat_plays(spark, folder), None, _cards(spark, folder))
 
 
 def period_play_counts(spark, folder):
-    p = _packets(spark, folder)
-    times = p.groupBy("game_id").agg(F.min("logged_at").alias("game_time"))
-    return S.period_play_counts(E.card_plays(p), E.player_summary(p), _cards(spark, folder), times)
+    return S.period_play_counts(_seat_plays(spark, folder), None, _cards(spark, folder))
 
 
 def choice_lift_ci(spark, folder):
@@ -320,21 +323,22 @@ def deck_clusters(spark, folder):
 
 
 # Openings
-def opening_sequences(spark, folder):
-    p = _packets(spark, folder)
-    return OP.opening_sequences(E.card_plays(p), p.select("game_id"), _cards(spark, folder))
+def _openings(spark, folder):
+    from duelframe.operators.gamelog import game_facts, packet_state
 
+    return OP.game_openings(game_facts(packet_state(_packets(spark, folder))), _cards(spark, folder))
 
-def _seat1(spark, folder):
-    return E.player_summary(_packets(spark, folder)).where(F.col("seat") == 1).select("game_id", "outcome")
+
+def opening_sequences(spark, folder):
+    return _openings(spark, folder).select("game_id", "opening", "n")
 
 
 def opening_win_rates(spark, folder):
-    return OP.opening_win_rates(opening_sequences(spark, folder), _seat1(spark, folder))
+    return OP.opening_win_rates(_openings(spark, folder))
 
 
 def opening_tree(spark, folder):
-    return OP.opening_tree(opening_sequences(spark, folder), _seat1(spark, folder), _cards(spark, folder))
+    return OP.opening_tree(_openings(spark, folder), None, _cards(spark, folder))
 
 
 def prune_tree(spark, folder):

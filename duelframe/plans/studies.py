@@ -99,25 +99,74 @@ def choice_units(packets: DataFrame, parsed_manifest: DataFrame, cards: DataFram
     manifest listing has a batch. A unit's slot is the picked slot of the
     seat's first answered offer from ``source_card`` on that turn, else null
     (no play). Classes are the starting heroes' catalogue classes.
+
+    The answered offers of a game are gathered into one array (read from the
+    choice packets only) and joined to the game's facts on ``game_id``;
+    source card and turn of each offer are then looked up in the game's own
+    histories, so the packet table is shuffled once.
     """
     from duelframe.functions.sizing import bounded_broadcast
-    from duelframe.operators.events import final_turns, player_summary
+    from duelframe.operators.gamelog import (
+        SEATS,
+        answered_offers,
+        card_at,
+        game_facts,
+        packet_state,
+        turn_before,
+    )
     from duelframe.sources.manifest import latest_listing
 
     batches = latest_listing(parsed_manifest).where(F.col("batch").isNotNull()).select("game_id", "batch")
-    turns = final_turns(packets)
-    classes = bounded_broadcast(cards.select(F.col("card_id").alias("hero"), F.col("card_class").alias("cls")))
-    players = player_summary(packets).join(classes, "hero", "left").select("game_id", "seat", "cls", (F.col("outcome") == "WON").alias("won"))
-    opp = players.select("game_id", (3 - F.col("seat")).alias("seat"), F.col("cls").alias("opponent_class"))
-    seats = players.join(opp, ["game_id", "seat"], "left").join(batches, "game_id").join(turns, "game_id")
-    units = seats.select(
-        "game_id", "seat", "batch", "won", F.col("cls").alias("friendly_class"), "opponent_class",
-        F.explode(F.sequence(F.lit(1), F.greatest(F.least(F.lit(max_turn), F.col("turns")), F.lit(1)))).alias("turn"),
-        "turns",
-    ).where(F.col("turn") <= F.col("turns"))
-    picks = choice_events(packets, source_card=source_card).where(F.col("picked_slot").isNotNull()).groupBy(
-        "game_id", "seat", "turn"
-    ).agg(F.min_by("picked_slot", "seq").alias("slot"))
-    return units.join(picks, ["game_id", "seat", "turn"], "left").select(
-        "friendly_class", "opponent_class", F.col("turn").cast("int"), "batch", "won", "slot"
+    offers = answered_offers(packets).where(
+        (F.coalesce(F.col("choice_type"), F.lit("")) != "MULLIGAN") & (F.size("picked") == 1)
+    )
+    per_game = offers.groupBy("game_id").agg(
+        F.array_sort(
+            F.collect_list(F.struct("seq", "source_entity_id", "offer_entity_id", "offered", "picked"))
+        ).alias("offers")
+    )
+    facts = game_facts(packet_state(packets)).select(
+        "game_id", "turns", "reveals", "turn_marks",
+        *[c for s in SEATS for c in (f"has_player{s}", f"hero{s}", f"outcome{s}")],
+    )
+    classes = bounded_broadcast(cards.select(F.col("card_id").alias("_hero"), F.col("card_class").alias("_cls")))
+    g = facts.join(batches, "game_id").join(per_game, "game_id", "left")
+    for s in SEATS:
+        c = classes.withColumnRenamed("_hero", f"hero{s}").withColumnRenamed("_cls", f"class{s}")
+        g = g.join(c, f"hero{s}", "left")
+    picks = F.filter(
+        F.transform(
+            F.coalesce("offers", F.array().cast("array<struct<seq:bigint,source_entity_id:int,offer_entity_id:int,offered:array<int>,picked:array<int>>>")),
+            lambda o: F.struct(
+                (o["offer_entity_id"] - 1).alias("seat"),
+                turn_before(o["seq"]).alias("turn"),
+                F.array_position(o["offered"], F.try_element_at(o["picked"], F.lit(1))).cast("int").alias("slot"),
+                card_at(o["source_entity_id"], None).alias("source"),
+            ),
+        ),
+        lambda p: (p["source"] == source_card) & (p["slot"] > 0),
+    )
+    g = g.withColumn("picks", picks)
+    seats = F.array(
+        *[
+            F.struct(
+                F.lit(s).alias("seat"),
+                F.col(f"has_player{s}").alias("has"),
+                (F.col(f"outcome{s}") == "WON").alias("won"),
+                F.col(f"class{s}").alias("friendly_class"),
+                F.when(F.col(f"has_player{3 - s}"), F.col(f"class{3 - s}")).alias("opponent_class"),
+            )
+            for s in SEATS
+        ]
+    )
+    per_seat = g.select("game_id", "batch", "turns", "picks", F.inline(seats)).where(F.col("has"))
+    units = per_seat.where(F.col("turns") >= 1).select(
+        "batch", "won", "friendly_class", "opponent_class", "seat", "picks",
+        F.explode(F.sequence(F.lit(1), F.least(F.lit(max_turn), F.col("turns")))).alias("turn"),
+    )
+    first_slot = F.try_element_at(
+        F.filter("picks", lambda p: (p["seat"] == F.col("seat")) & (p["turn"] == F.col("turn"))), F.lit(1)
+    )["slot"]
+    return units.select(
+        "friendly_class", "opponent_class", F.col("turn").cast("int"), "batch", "won", first_slot.alias("slot")
     )
