@@ -43,6 +43,21 @@ def _cards(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_catalogue(spark, folder)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the session's shared checkpoint folder.
+
+    Used on per-game or per-side tables (one row per game, side or document,
+    far smaller than the packets) that several branches of a job read: each
+    branch then scans the checkpoint instead of repeating the per-game plan,
+    and the lineage back to the packets is cut. A session that names no
+    checkpoint folder gets the plain lazy DataFrame (same rows, no reuse).
+    """
+    if not df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's files under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -160,7 +175,7 @@ def event_impact(spark, folder):
 
 # Outcomes
 def both_sides(spark, folder):
-    return SD.deck_study_sides(_packets(spark, folder), _manifest(spark, folder), _cards(spark, folder))
+    return materialized(SD.deck_study_sides(_packets(spark, folder), _manifest(spark, folder), _cards(spark, folder)))
 
 
 def outcome_crosstab(spark, folder):
@@ -184,11 +199,11 @@ def counter_picks(spark, folder):
 
 
 def deck_counter_study(spark, folder):
-    return SD.deck_counter_study(_packets(spark, folder), _manifest(spark, folder), _cards(spark, folder))
+    return O.counter_picks(both_sides(spark, folder))
 
 
 def player_perspective(spark, folder):
-    return SD.draft_perspective(_packets(spark, folder), _manifest(spark, folder))
+    return materialized(SD.draft_perspective(_packets(spark, folder), _manifest(spark, folder)))
 
 
 def offer_indicators(spark, folder):
@@ -204,7 +219,7 @@ def win_rate_matrix(spark, folder):
 
 
 def draft_outcome_study(spark, folder):
-    return SD.draft_outcome_study(_packets(spark, folder), _manifest(spark, folder))
+    return O.top_bottom_pairs(O.win_rates(player_perspective(spark, folder)))
 
 
 def outcome_model(spark, folder):
@@ -213,7 +228,7 @@ def outcome_model(spark, folder):
 
 # Discover choices
 def _discover(spark, folder):
-    return E.choice_events(_packets(spark, folder), source_card="ORN_233")
+    return materialized(E.choice_events(_packets(spark, folder), source_card="ORN_233"))
 
 
 def stack_options(spark, folder):
@@ -245,7 +260,7 @@ def top_bottom_per_group(spark, folder):
 
 
 def discover_pick_study(spark, folder):
-    return SD.discover_pick_study(_packets(spark, folder), _cards(spark, folder))
+    return SD.discover_pick_rates(_discover(spark, folder), _cards(spark, folder))
 
 
 def with_card_attributes(spark, folder):
@@ -307,7 +322,7 @@ def choice_lift_ci(spark, folder):
 
 # Similarity
 def deck_vectors(spark, folder):
-    return SIM.deck_vectors(deck_groups(spark, folder))
+    return materialized(SIM.deck_vectors(deck_groups(spark, folder)))
 
 
 def similar_decks(spark, folder):
@@ -326,7 +341,7 @@ def deck_clusters(spark, folder):
 def _openings(spark, folder):
     from duelframe.operators.gamelog import game_facts, packet_state
 
-    return OP.game_openings(game_facts(packet_state(_packets(spark, folder))), _cards(spark, folder))
+    return materialized(OP.game_openings(game_facts(packet_state(_packets(spark, folder))), _cards(spark, folder)))
 
 
 def opening_sequences(spark, folder):
@@ -342,11 +357,11 @@ def opening_tree(spark, folder):
 
 
 def prune_tree(spark, folder):
-    return OP.prune_tree(opening_tree(spark, folder))
+    return OP.prune_tree(materialized(opening_tree(spark, folder)))
 
 
 def best_moves(spark, folder):
-    return OP.best_moves(prune_tree(spark, folder))
+    return OP.best_moves(materialized(prune_tree(spark, folder)))
 
 
 # Warehouse

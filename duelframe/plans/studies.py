@@ -55,7 +55,11 @@ def write_draft_study(packets: DataFrame, parsed_manifest: DataFrame, folder: st
 
 def discover_pick_study(packets: DataFrame, cards: DataFrame, source_card: str = "ORN_233") -> DataFrame:
     """Per option card name: offers, picks, pick rate and overall rank."""
-    events = choice_events(packets, source_card=source_card)
+    return discover_pick_rates(choice_events(packets, source_card=source_card), cards)
+
+
+def discover_pick_rates(events: DataFrame, cards: DataFrame) -> DataFrame:
+    """Pick rates of the discover events with their overall rank (1 for the highest rate)."""
     rates = C.pick_rates(events, cards)
     # One row per card name: bounded by the catalogue.
     w = Window.orderBy(F.col("pick_rate").desc(), F.col("name").asc())
