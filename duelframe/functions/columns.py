@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 
 def tag_value(tag: str, tags: str | Column = "tags") -> Column:
-    """Value of ``tag`` in a packet's ordered tag list; the later of two wins, null if absent."""
+    """Value of ``tag`` in a packet's ordered tag list; the later of two wins, null if absent.
+
+    The lookup is the first match in the reversed list of names, built from
+    code-generated array functions only (no lambda), so it stays inside
+    whole-stage code generation; the reversed lists are common
+    subexpressions that Spark computes once per row.
+    """
     tags_col = F.col(tags) if isinstance(tags, str) else tags
-    matching = F.filter(tags_col, lambda t: t["tag"] == F.lit(tag))
-    return F.try_element_at(matching, F.lit(-1))["value"]
+    names = F.reverse(tags_col.getField("tag"))
+    values = F.reverse(tags_col.getField("value"))
+    pos = F.array_position(names, F.lit(tag))
+    return F.when(pos > 0, F.element_at(values, pos.cast("int")))
 
 
 def int_tag(tag: str, tags: str | Column = "tags") -> Column:

@@ -48,10 +48,19 @@ def unique_packets(packets: DataFrame) -> DataFrame:
     """Packets hash-partitioned by game, one row per (game_id, seq).
 
     Copies of a packet are equal in every column, so any one of them may be
-    kept. The deduplication is keyed by (game_id, seq) and runs inside the
-    game partitions without a second exchange.
+    kept: in each game sorted by seq, a row whose predecessor has the same
+    seq is dropped. The sort is the one the game windows of
+    :func:`packet_state` need anyway, so deduplication adds no exchange and
+    no extra sort.
     """
-    return packets.repartition("game_id").dropDuplicates(["game_id", "seq"])
+    w = Window.partitionBy("game_id").orderBy("seq")
+    previous = F.lag("seq").over(w)
+    return (
+        packets.repartition("game_id")
+        .withColumn("_previous_seq", previous)
+        .where(F.col("_previous_seq").isNull() | (F.col("_previous_seq") != F.col("seq")))
+        .drop("_previous_seq")
+    )
 
 
 def _game_window(start=_UP, end=-1):
