@@ -349,3 +349,135 @@ def seat_plays(facts: DataFrame) -> DataFrame:
 
     items = F.concat(*[F.transform(f"played{s}", with_seat(s)) for s in SEATS])
     return facts.select("game_id", F.col("first_logged_at").alias("game_time"), F.inline(items))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``replay_packets`` table for the
+# extraction jobs above; the tests compare the DataFrame jobs with it.
+_PACKET_STATE_SQL = """
+WITH p AS (SELECT DISTINCT ON (game_id, seq) * FROM replay_packets),
+s AS (
+    SELECT *,
+        CASE WHEN entity_id = 1 THEN TRY_CAST(list_filter(tags, lambda t: t.tag = 'TURN')[-1].value AS INTEGER) END AS set_turn,
+        CASE WHEN entity_id = 1 THEN TRY_CAST(list_filter(tags, lambda t: t.tag = 'CURRENT_PLAYER')[-1].value AS INTEGER) END AS set_cp,
+        TRY_CAST(list_filter(tags, lambda t: t.tag = 'CONTROLLER')[-1].value AS INTEGER) AS set_controller,
+        list_filter(tags, lambda t: t.tag = 'ZONE')[-1].value AS set_zone
+    FROM p
+),
+w AS (
+    SELECT *,
+        coalesce(last_value(set_turn IGNORE NULLS) OVER (PARTITION BY game_id ORDER BY seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS turn,
+        last_value(set_cp IGNORE NULLS) OVER (PARTITION BY game_id ORDER BY seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS current_player,
+        CASE WHEN entity_id IS NOT NULL THEN last_value(set_controller IGNORE NULLS) OVER (PARTITION BY game_id, entity_id
+            ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS controller,
+        CASE WHEN entity_id IS NOT NULL THEN last_value(set_zone IGNORE NULLS) OVER (PARTITION BY game_id, entity_id
+            ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS zone,
+        CASE WHEN entity_id IS NOT NULL THEN last_value(card_id IGNORE NULLS) OVER (PARTITION BY game_id, entity_id
+            ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS card_known,
+        CASE WHEN entity_id IS NOT NULL THEN last_value(card_id IGNORE NULLS) OVER (PARTITION BY game_id, entity_id
+            ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) END AS final_card_id
+    FROM s
+)
+"""
+
+CARD_PLAYS_SQL = _PACKET_STATE_SQL + """
+SELECT game_id, seq, turn, controller AS seat, current_player, entity_id, card_known AS card_id, final_card_id
+FROM w
+WHERE kind = 'BLOCK_START' AND block_type = 'PLAY' AND controller IS NOT NULL
+"""
+
+CARD_DRAWS_SQL = _PACKET_STATE_SQL + """
+SELECT game_id, seq, turn, controller AS seat, entity_id, card_known AS card_id, final_card_id
+FROM w
+WHERE kind IN ('SHOW_ENTITY', 'TAG_CHANGE') AND set_zone = 'HAND' AND zone = 'DECK' AND controller IS NOT NULL
+"""
+
+RESOLVE_REVEALED_SQL = """
+WITH p AS (SELECT DISTINCT ON (game_id, seq) * FROM replay_packets WHERE entity_id IS NOT NULL)
+SELECT game_id, entity_id,
+    arg_min(card_id, seq) FILTER (WHERE card_id IS NOT NULL) AS first_card_id,
+    arg_max(card_id, seq) FILTER (WHERE card_id IS NOT NULL) AS final_card_id,
+    min(seq) AS first_seen_seq,
+    min(seq) FILTER (WHERE card_id IS NOT NULL) AS revealed_seq
+FROM p
+GROUP BY game_id, entity_id
+"""
+
+MATCH_CHOICES_SQL = """
+WITH p AS (SELECT DISTINCT ON (game_id, seq) * FROM replay_packets),
+r AS (SELECT * FROM p WHERE kind = 'SEND_CHOICES'),
+o AS (SELECT * FROM p WHERE kind = 'CHOICES' AND choice_id IS NOT NULL)
+SELECT r.game_id, r.seq, r.choice_id, m.seq AS offer_seq, m.choice_type, m.source_entity_id,
+    m.options AS offered, r.options AS picked,
+    CASE
+        WHEN m.seq IS NULL THEN 'orphan'
+        WHEN coalesce(m.choice_type, '') <> 'GENERAL' THEN 'ok'
+        WHEN coalesce(len(r.options), 0) = 1 THEN 'ok'
+        WHEN coalesce(len(r.options), 0) > 1 THEN 'multiple_picks'
+        ELSE 'no_pick'
+    END AS status
+FROM r
+LEFT JOIN LATERAL (
+    SELECT * FROM o WHERE o.game_id = r.game_id AND o.choice_id = r.choice_id AND o.seq < r.seq
+    ORDER BY o.seq DESC LIMIT 1
+) m ON true
+"""
+
+_FINAL_CARDS_SQL = """
+finals AS (
+    SELECT game_id, entity_id, arg_max(card_id, seq) FILTER (WHERE card_id IS NOT NULL) AS final_card_id
+    FROM p WHERE entity_id IS NOT NULL GROUP BY game_id, entity_id
+)"""
+
+PLAYER_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT ON (game_id, seq) * FROM replay_packets),
+t AS (
+    SELECT *,
+        TRY_CAST(list_filter(tags, lambda t: t.tag = 'HERO_ENTITY')[-1].value AS INTEGER) AS hero_v,
+        list_filter(tags, lambda t: t.tag = 'PLAYSTATE')[-1].value AS playstate,
+        list_filter(tags, lambda t: t.tag = 'FATIGUE')[-1].value AS fatigue,
+        list_filter(tags, lambda t: t.tag = 'HERO_POWER_USES')[-1].value AS hpu
+    FROM p WHERE entity_id IN (2, 3)
+),
+players AS (
+    SELECT game_id, entity_id,
+        coalesce(
+            arg_min(hero_v, seq) FILTER (WHERE kind = 'PLAYER' AND hero_v IS NOT NULL),
+            arg_min(hero_v, seq) FILTER (WHERE hero_v IS NOT NULL)
+        ) AS hero_entity,
+        arg_max(playstate, seq) FILTER (WHERE playstate IS NOT NULL) AS outcome,
+        arg_max(fatigue, seq) FILTER (WHERE fatigue IS NOT NULL) AS fatigue,
+        arg_max(hpu, seq) FILTER (WHERE hpu IS NOT NULL) AS hpu
+    FROM t GROUP BY game_id, entity_id
+    HAVING count(*) FILTER (WHERE kind = 'PLAYER') > 0
+),""" + _FINAL_CARDS_SQL + """
+SELECT players.game_id, (players.entity_id - 1)::INTEGER AS seat, players.entity_id::INTEGER AS entity_id,
+    finals.final_card_id AS hero,
+    coalesce(outcome, 'PLAYING') AS outcome,
+    coalesce(TRY_CAST(fatigue AS INTEGER), 0) AS fatigue,
+    coalesce(TRY_CAST(hpu AS INTEGER), 0) AS hero_power_uses
+FROM players
+LEFT JOIN finals ON finals.game_id = players.game_id AND finals.entity_id = players.hero_entity
+"""
+
+INITIAL_DECKS_SQL = """
+WITH p AS (SELECT DISTINCT ON (game_id, seq) * FROM replay_packets),
+seats AS (SELECT DISTINCT game_id, (entity_id - 1)::INTEGER AS seat FROM p WHERE kind = 'PLAYER' AND entity_id IN (2, 3)),
+starters AS (
+    SELECT game_id, entity_id, TRY_CAST(list_filter(tags, lambda t: t.tag = 'CONTROLLER')[-1].value AS INTEGER) AS seat
+    FROM p
+    WHERE kind = 'FULL_ENTITY'
+      AND list_filter(tags, lambda t: t.tag = 'ZONE')[-1].value = 'DECK'
+      AND list_filter(tags, lambda t: t.tag = 'CREATOR')[-1].value IS NULL
+),""" + _FINAL_CARDS_SQL + """,
+decks AS (
+    SELECT s.game_id, s.seat, list_sort(list_distinct(list(f.final_card_id))) AS deck
+    FROM starters s JOIN finals f ON f.game_id = s.game_id AND f.entity_id = s.entity_id
+    WHERE f.final_card_id IS NOT NULL
+    GROUP BY s.game_id, s.seat
+)
+SELECT seats.game_id, seats.seat, coalesce(decks.deck, []::VARCHAR[]) AS deck,
+    len(coalesce(decks.deck, []::VARCHAR[]))::INTEGER AS size
+FROM seats LEFT JOIN decks ON decks.game_id = seats.game_id AND decks.seat = seats.seat
+"""
