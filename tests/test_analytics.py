@@ -99,3 +99,20 @@ def test_tagged_report_items_equal_draws_and_plays(spark, sf001, tmp_path):
     ).select("game_id", F.col("seat").cast("int"), "kind", F.col("pos").cast("int"), "card_id", "turn")
     assert items.count() == lists.count()
     assert items.exceptAll(lists).count() == 0
+
+
+def test_salted_pair_scores_equal_plain_join(spark):
+    groups = spark.createDataFrame(
+        [("X", [f"c{i}", f"c{i + 1}", f"c{(i * 7) % 11}"], 3) for i in range(40)]
+        + [("Y", [f"c{i}"], 1) for i in range(10)],
+        "own_class string, deck array<string>, size int",
+    )
+    vectors = SIM.deck_vectors(groups.dropDuplicates(["own_class", "deck"]))
+    a = vectors.select(F.col("own_class").alias("a_class"), F.col("deck").alias("a_deck"), "token", F.col("weight").alias("wa"))
+    b = vectors.select(F.col("own_class").alias("b_class"), F.col("deck").alias("b_deck"), "token", F.col("weight").alias("wb"))
+    plain = a.join(b, "token").groupBy("a_class", "a_deck", "b_class", "b_deck").agg(F.sum(F.col("wa") * F.col("wb")).alias("cosine"))
+    salted = SIM.pair_scores(vectors, vectors, docs_per_salt=3)
+    got = {(r[0], tuple(r[1]), r[2], tuple(r[3])): r[4] for r in salted.collect()}
+    want = {(r[0], tuple(r[1]), r[2], tuple(r[3])): r[4] for r in plain.collect()}
+    assert set(got) == set(want)
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-15) for k in want)
