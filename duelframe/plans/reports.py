@@ -10,7 +10,7 @@ Strict reports drop games that break the log's structural rules whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duelframe.operators import events as E
@@ -18,6 +18,7 @@ from duelframe.operators.gamelog import (
     CARD_TURN,
     block_tree,
     card_at,
+    card_then_or_final,
     controller_before,
     current_player_before,
     game_facts,
@@ -73,45 +74,63 @@ def timeline_report(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame
     )
 
 
-def draft_picks(packets: DataFrame, facts: DataFrame, source_card: str = "TBX_017", n_options: int = 3) -> DataFrame:
-    """Class picks of the draft card: answers to GENERAL offers with three options and one pick.
+def draft_offers(packets: DataFrame, n_options: int = 3) -> DataFrame:
+    """Per game, the answers to GENERAL offers with ``n_options`` options and one pick, in answer order.
 
-    One row per answer with the offering seat, the picked card and the offered
-    cards in offer order, each as known at the offer (else as finally
-    revealed). ``facts`` supplies the games' card histories.
+    Read from the choice packets only; one row per game with an array of
+    (response_seq, offer_seq, source_entity_id, offer_entity_id, offered, picked).
     """
     paired = paired_choices(packets).where(
         (F.col("offer.choice_type") == "GENERAL")
         & (F.size("offer.offered") == n_options)
         & (F.size("picked") == 1)
     )
-    offers = paired.select(
-        "game_id",
-        F.col("offer.offer_seq").alias("seq"),
+    item = F.struct(
         F.col("seq").alias("response_seq"),
+        F.col("offer.offer_seq").alias("offer_seq"),
         F.col("offer.source_entity_id").alias("source_entity_id"),
         F.col("offer.offer_entity_id").alias("offer_entity_id"),
         F.col("offer.offered").alias("offered"),
         "picked",
     )
-    resolved = resolve_offers(offers, facts.select("game_id", "reveals", "turn_marks"))
-    return resolved.where(F.col("source_card_id") == source_card).select(
-        "game_id",
-        "response_seq",
-        (F.col("offer_entity_id") - 1).cast("int").alias("seat"),
-        F.col("picked_card").alias("pick"),
-        "options",
+    return paired.groupBy("game_id").agg(F.array_sort(F.collect_list(item)).alias("offers"))
+
+
+def resolved_picks(source_card: str) -> Column:
+    """The answers of ``offers`` whose source's last card is ``source_card``, with cards resolved.
+
+    Each pick and option is the card known at or before its offer, else the
+    entity's last card, else null; looked up in the game's own ``reveals``.
+    """
+    resolved = F.transform(
+        "offers",
+        lambda o: F.struct(
+            o["response_seq"].alias("response_seq"),
+            card_then_or_final(F.try_element_at(o["picked"], F.lit(1)), o["offer_seq"]).alias("pick"),
+            F.transform(o["offered"], lambda e: card_then_or_final(e, o["offer_seq"])).alias("options"),
+            (o["offer_entity_id"] - 1).cast("int").alias("seat"),
+            card_at(o["source_entity_id"], None).alias("source"),
+        ),
+    )
+    kept = F.filter(resolved, lambda p: p["source"] == source_card)
+    return F.transform(
+        kept,
+        lambda p: F.struct(
+            p["response_seq"].alias("response_seq"), p["pick"].alias("pick"), p["options"].alias("options"), p["seat"].alias("seat")
+        ),
     )
 
 
 def draft_games(packets: DataFrame, parsed_manifest: DataFrame, source_card: str = "TBX_017") -> DataFrame:
-    """Draft report rows plus ``picks``: both picks in answer order with their offering seat."""
+    """Draft report rows plus ``picks``: both picks in answer order with their offering seat.
+
+    The game's facts are read once: the answers, gathered per game from the
+    choice packets, are joined to them on ``game_id`` and resolved against the
+    game's card history in the same row.
+    """
     games = _accepted_games(packets, parsed_manifest)
-    picks = draft_picks(packets, games, source_card)
-    two = picks.groupBy("game_id").agg(
-        F.array_sort(F.collect_list(F.struct("response_seq", "pick", "options", "seat"))).alias("picks")
-    ).where(F.size("picks") == 2)
-    return games.join(two, "game_id").select(*GAME_COLUMNS, "picks")
+    g = games.join(draft_offers(packets), "game_id").withColumn("picks", resolved_picks(source_card))
+    return g.where(F.size("picks") == 2).select(*GAME_COLUMNS, "picks")
 
 
 def draft_report(packets: DataFrame, parsed_manifest: DataFrame, source_card: str = "TBX_017") -> DataFrame:
