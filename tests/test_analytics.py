@@ -116,3 +116,15 @@ def test_salted_pair_scores_equal_plain_join(spark):
     want = {(r[0], tuple(r[1]), r[2], tuple(r[3])): r[4] for r in plain.collect()}
     assert set(got) == set(want)
     assert all(math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-15) for k in want)
+
+
+def test_global_row_number_matches_single_task_window(spark):
+    from pyspark.sql import Window
+
+    from duelframe.functions.ranking import global_row_number
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), (F.col("id") % 13).alias("g")).repartition(9)
+    order = [F.col("g").desc(), F.col("k").asc()]
+    got = {(r["g"], r["k"]): r["rank"] for r in global_row_number(df, order).collect()}
+    want = {(r["g"], r["k"]): r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
