@@ -125,8 +125,12 @@ def matchups(sides: DataFrame, min_games: int = 10, k: int = 20) -> DataFrame:
 
 
 def counter_picks(sides: DataFrame, n_popular: int = 20, k: int = 5, deck_min_games: int = 101, matchup_min_games: int = 10, size: int = 3) -> DataFrame:
-    """For each of the most popular complete decks, the complete decks that beat it more often than not."""
-    rated = deck_rates(sides, size).where(F.col("games") >= deck_min_games)
+    """For each of the most popular complete decks, the complete decks that beat it more often than not.
+
+    Targets are rows of :func:`deck_win_rates` (its best decks by win rate),
+    the ``n_popular`` most popular of them.
+    """
+    rated = deck_win_rates(sides, size, deck_min_games)
     targets = rated.orderBy(F.col("popularity").desc(), F.col("own_class").asc(), deck_text("own_deck").asc()).limit(n_popular)
     targets = targets.select(F.col("own_class").alias("target_class"), F.col("own_deck").alias("target_deck"))
     cands = matchup_rates(sides).where(
@@ -226,9 +230,13 @@ def win_rates(perspective: DataFrame) -> DataFrame:
     )
 
 
-def win_rate_matrix(perspective: DataFrame) -> DataFrame:
-    """Hero-by-pick cells of draft win rates, rounded half to even to two decimals."""
-    sides = draft_sides(perspective).where(F.col("hero").isNotNull() & F.col("pick").isNotNull())
+def win_rate_matrix(perspective: DataFrame, levels=CLASS_PICKS) -> DataFrame:
+    """Hero-by-pick cells of draft win rates, rounded half to even to two decimals.
+
+    Picks are the matrix's ``levels`` (the class-pick cards); cells without
+    games are absent rather than zero.
+    """
+    sides = draft_sides(perspective).where(F.col("hero").isNotNull() & F.col("pick").isin(*levels))
     return sides.groupBy("hero", "pick").agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins")).select(
         "hero", "pick", "games", F.bround(F.col("wins") / F.col("games"), 2).alias("win_rate")
     )
