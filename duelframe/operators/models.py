@@ -22,6 +22,27 @@ def backward_difference(levels: list[str], factor: str, column: str) -> list[tup
     return out
 
 
+def _identifiable(design: DataFrame, n: int) -> list[int]:
+    """Indices of contrast columns that are not linear combinations of the intercept and earlier ones.
+
+    Aliased columns are undefined terms of the model and are left out, as a
+    reference logit reports them. The design holds one row per combination of
+    factor levels (bounded by the catalogue, not by the number of games), so
+    its rank is checked on the driver.
+    """
+    import numpy as np
+
+    rows = design.select(*[f"c{i}" for i in range(n)]).collect()
+    if not rows:
+        return []
+    x = np.array([[1.0] + [float(v) for v in r] for r in rows])
+    kept = [0]
+    for j in range(1, n + 1):
+        if np.linalg.matrix_rank(x[:, kept + [j]]) > len(kept):
+            kept.append(j)
+    return [j - 1 for j in kept[1:]]
+
+
 def outcome_model(perspective: DataFrame, factors=("own_hero", "other_hero", "other_pick"), label: str = "won", max_iter: int = 50) -> DataFrame:
     """Logit of winning on the factors with an intercept; coefficients, errors, z and p-values.
 
@@ -50,7 +71,10 @@ def outcome_model(perspective: DataFrame, factors=("own_hero", "other_hero", "ot
     schema = "term string, coefficient double, std_error double, z double, p_value double"
     if stacked.isEmpty():
         return spark.createDataFrame([], schema)
-    cols = [f"c{i}" for i in range(len(contrasts))]
+    keep = _identifiable(design, len(contrasts))
+    names = [names[i] for i in keep]
+    stacked = stacked.select(*[F.col(f"c{i}").alias(f"k{j}") for j, i in enumerate(keep)], "y", "w")
+    cols = [f"k{j}" for j in range(len(keep))]
     if cols:
         assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(stacked)
     else:
@@ -60,7 +84,11 @@ def outcome_model(perspective: DataFrame, factors=("own_hero", "other_hero", "ot
         assembled = stacked.withColumn("features", empty())
     glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="y", weightCol="w", maxIter=max_iter, fitIntercept=True)
     model = glm.fit(assembled)
-    errors = list(model.summary.coefficientStandardErrors)
+    try:
+        errors = list(model.summary.coefficientStandardErrors)
+    except Exception:
+        # Separated or degenerate data: no information matrix, no defined terms.
+        return spark.createDataFrame([], schema)
     coefs = list(model.coefficients) + [model.intercept]
     terms = names + ["Intercept"]
     out = []
