@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duelframe.operators.gamelog import (
     SEATS,
     answered_offers,
-    block_tree,
+    block_roles,
     choice_status,
     game_facts,
     is_draw,
@@ -259,31 +259,35 @@ def triggered_effects(packets: DataFrame, card_id: str | None = None) -> DataFra
     """
     state = packet_state(packets)
     balanced = game_facts(state).where(F.col("balanced")).select("game_id")
-    tree = block_tree(state).join(balanced, "game_id", "left_semi")
-    return effects_of(tree, card_id).drop("end")
+    roles = block_roles(state).join(balanced, "game_id", "left_semi")
+    return effects_of(roles, card_id).drop("end")
 
 
-def effects_of(tree: DataFrame, card_id: str | None = None) -> DataFrame:
-    """Per PLAY start of a :func:`block_tree` frame: its first direct POWER child of the same
+def effects_of(roles: DataFrame, card_id: str | None = None) -> DataFrame:
+    """Per PLAY start of a :func:`block_roles` frame: its first direct POWER child of the same
     entity and that block's first direct FULL_ENTITY child.
 
-    The three kinds of rows are grouped by the block they belong to, keyed by
-    (game_id, play seq), which the game partitioning already satisfies.
+    Starts are read from their marker rows (which carry ``end``), children
+    from their probe rows (which carry ``parent``); the three kinds of rows
+    are grouped by the block they belong to, keyed by (game_id, play seq),
+    which the game partitioning already satisfies.
     """
     kind, btype = F.col("kind"), F.col("block_type")
-    play_row = (kind == "BLOCK_START") & (btype == "PLAY")
+    marker, probe = F.col("role") == 0, F.col("role") == 1
+    play_row = marker & (kind == "BLOCK_START") & (btype == "PLAY")
     power_row = (
-        (kind == "BLOCK_START")
+        probe
+        & (kind == "BLOCK_START")
         & (btype == "POWER")
         & (F.col("parent.block_type") == "PLAY")
         & (F.col("parent.entity_id") == F.col("entity_id"))
     )
-    created_row = (kind == "FULL_ENTITY") & (F.col("parent.block_type") == "POWER")
-    plays = tree.where(play_row)
+    created_row = probe & (kind == "FULL_ENTITY") & (F.col("parent.block_type") == "POWER")
+    plays = roles.where(play_row)
     if card_id is not None:
         plays = plays.where(F.col("final_card_id") == card_id)
-    powers = tree.where(power_row).groupBy("game_id", F.col("parent.seq").alias("seq")).agg(F.min("seq").alias("power_seq"))
-    created = tree.where(created_row).groupBy("game_id", F.col("parent.seq").alias("power_seq")).agg(
+    powers = roles.where(power_row).groupBy("game_id", F.col("parent.seq").alias("seq")).agg(F.min("seq").alias("power_seq"))
+    created = roles.where(created_row).groupBy("game_id", F.col("parent.seq").alias("power_seq")).agg(
         F.min_by(F.struct(F.col("seq").alias("created_seq"), F.col("card_id").alias("created_card_id")), "seq").alias("c")
     )
     return (

@@ -400,18 +400,18 @@ def resolve_offers(offers: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def block_tree(state: DataFrame) -> DataFrame:
+def block_roles(state: DataFrame) -> DataFrame:
     """Nesting of every packet of a :func:`packet_state` frame in its game's blocks.
 
     Each row is exploded into up to two roles within its game: a *marker* at
     its own level (BLOCK_START at its depth, BLOCK_END one level up) and a
     *probe* one level above its depth. Windows keyed by (game, level) then
     give every probe its innermost enclosing start and every start the next
-    end at its level. Returns one row per block marker or nested packet
-    (top-level packets that are not markers are left out) with ``parent`` (struct of
-    seq, block_type, entity_id of the innermost open block; null at top
-    level) and, for starts, ``end`` (struct of seq, turn and current_player
-    read at the closing BLOCK_END; null if never closed).
+    end at its level. Returns one row per role (top-level packets that are
+    not markers have none): probe rows (``role`` 1) carry ``parent`` (struct
+    of seq, block_type, entity_id of the innermost open block) and marker
+    rows of starts (``role`` 0) carry ``end`` (struct of seq, turn and
+    current_player read at the closing BLOCK_END; null if never closed).
     """
     cols = [
         "game_id", "seq", "kind", "entity_id", "card_id", "block_type", "depth", "step",
@@ -441,11 +441,20 @@ def block_tree(state: DataFrame) -> DataFrame:
     next_end = F.last(F.when(is_marker, F.struct(F.col("step").alias("step"), end_mark.alias("end"))), True).over(down)
     y = x.select(
         *cols,
+        "role",
         F.when((F.col("role") == 1) & (last_mark["step"] == 1), last_mark["start"]).alias("parent"),
         F.when(is_marker & (F.col("step") == 1) & (next_end["step"] == -1), next_end["end"]).alias("end"),
     )
-    # Back to one row per packet, grouped inside the game partitions (no join, no exchange).
-    keep = [c for c in cols if c not in ("game_id", "seq")]
+    return y
+
+
+def block_tree(state: DataFrame) -> DataFrame:
+    """:func:`block_roles` folded back to one row per packet (both ``parent`` and ``end``).
+
+    Grouped by (game_id, seq) inside the game partitions: no join, no exchange.
+    """
+    y = block_roles(state)
+    keep = [c for c in y.columns if c not in ("game_id", "seq", "parent", "end", "role")]
     return y.groupBy("game_id", "seq").agg(
         *[F.first(c).alias(c) for c in keep], F.max("parent").alias("parent"), F.max("end").alias("end")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from duelframe.operators import events as E
 from duelframe.operators.gamelog import (
     CARD_TURN,
-    block_tree,
+    block_roles,
     card_at,
     card_then_or_final,
     controller_before,
@@ -163,8 +163,8 @@ def _plays_at_end(packets: DataFrame, card_id: str, balanced_only: bool) -> Data
     facts = game_facts(state)
     if balanced_only:
         facts = facts.where(F.col("balanced"))
-    tree = block_tree(state).where(
-        (F.col("kind") == "BLOCK_START") & (F.col("block_type") == "PLAY") & (F.col("final_card_id") == card_id)
+    tree = block_roles(state).where(
+        (F.col("role") == 0) & (F.col("kind") == "BLOCK_START") & (F.col("block_type") == "PLAY") & (F.col("final_card_id") == card_id)
     )
     j = tree.join(facts, "game_id")
     closed = F.col("end").isNotNull()
@@ -188,7 +188,7 @@ def effect_report(packets: DataFrame, card_id: str = "MRW_046", max_turn: int |
     if max_turn is not None:
         plays = plays.where(turn <= max_turn)
     state = packet_state(packets)
-    effects = E.effects_of(block_tree(state), card_id).select("game_id", "seq", F.col("created_card_id").alias("summoned"))
+    effects = E.effects_of(block_roles(state), card_id).select("game_id", "seq", F.col("created_card_id").alias("summoned"))
     return plays.join(effects, ["game_id", "seq"], "left").select(
         "game_id",
         F.col("seq").cast("long"),
