@@ -137,3 +137,18 @@ def test_results_do_not_depend_on_partitioning_or_order(spark, packets):
         a = op(packets)
         b = op(shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_entity_snapshots_first_and_last_state(packets):
+    got = {
+        r["entity_id"]: r
+        for r in ST.entity_snapshots(packets).where(F.col("game_id") == "g1").collect()
+    }
+    e10 = got[10]
+    assert (e10["card_id"], e10["initial_zone"], e10["initial_controller"], e10["zone"], e10["controller"], e10["creator"]) == (
+        "CARD_A", "DECK", 1, "HAND", 1, None,
+    )
+    assert e10["final_tags"] == {"CONTROLLER": "1", "ZONE": "HAND"}
+    assert got[30]["creator"] == 10 and got[30]["final_tags"] == {"CONTROLLER": "1", "CREATOR": "10", "ZONE": "PLAY"}
+    assert got[2]["final_tags"] == {"SEAT": "1", "HERO_ENTITY": "4", "PLAYSTATE": "WON", "FATIGUE": "2"}
+    assert got[11]["card_id"] is None and got[11]["zone"] == "DECK"
