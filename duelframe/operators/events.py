@@ -377,6 +377,8 @@ w AS (
             ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS controller,
         CASE WHEN entity_id IS NOT NULL THEN last_value(set_zone IGNORE NULLS) OVER (PARTITION BY game_id, entity_id
             ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS zone,
+        CASE WHEN entity_id IS NOT NULL THEN last_value(card_id IGNORE NULLS) OVER (PARTITION BY game_id, entity_id
+            ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS card_before,
         CASE WHEN entity_id IS NOT NULL THEN last_value(card_id IGNORE NULLS) OVER (PARTITION BY game_id, entity_id
             ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS card_known,
         CASE WHEN entity_id IS NOT NULL THEN last_value(card_id IGNORE NULLS) OVER (PARTITION BY game_id, entity_id
@@ -485,3 +487,29 @@ SELECT seats.game_id, seats.seat, coalesce(decks.deck, []::VARCHAR[]) AS deck,
     len(coalesce(decks.deck, []::VARCHAR[]))::INTEGER AS size
 FROM seats LEFT JOIN decks ON decks.game_id = seats.game_id AND decks.seat = seats.seat
 """
+
+STATE_AS_OF_SQL = _PACKET_STATE_SQL + """
+SELECT game_id, seq, turn, current_player, controller, zone, card_before AS card_id
+FROM w
+"""
+
+TAG_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT ON (game_id, seq) * FROM replay_packets WHERE entity_id IS NOT NULL),
+a AS (
+    SELECT game_id, entity_id, seq, generate_subscripts(tags, 1) AS pos, unnest(tags) AS t FROM p
+),
+rows AS (
+    SELECT game_id, entity_id, seq, pos, t.tag AS tag, t.value AS value FROM a
+    UNION ALL
+    SELECT game_id, entity_id, seq, 0 AS pos, 'CARD_ID' AS tag, card_id AS value FROM p WHERE card_id IS NOT NULL
+),
+latest AS (
+    SELECT * FROM rows
+    QUALIFY row_number() OVER (PARTITION BY game_id, entity_id, tag, seq ORDER BY pos DESC) = 1
+)
+SELECT game_id, entity_id, tag, seq, value,
+    lag(value) OVER w AS prev_value,
+    lead(seq) OVER w AS valid_to_seq
+FROM latest
+WINDOW w AS (PARTITION BY game_id, entity_id, tag ORDER BY seq)
+"""
