@@ -105,3 +105,42 @@ def load_audit(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
         )
     )
     return long_games.unionByName(long_lines)
+
+
+# Reference SQL (DuckDB dialect) over the raw ``replay_packets`` table for
+# :func:`quarantine_games`; the tests compare the DataFrame job with it.
+QUARANTINE_GAMES_SQL = """
+WITH p AS (SELECT DISTINCT ON (game_id, seq) * FROM replay_packets),
+m AS (
+    SELECT game_id, seq, kind,
+        sum(CASE kind WHEN 'BLOCK_START' THEN 1 WHEN 'BLOCK_END' THEN -1 ELSE 0 END)
+            OVER (PARTITION BY game_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open_after
+    FROM p
+),
+unbalanced AS (
+    SELECT game_id FROM m WHERE kind IN ('BLOCK_START', 'BLOCK_END')
+    GROUP BY game_id HAVING min(open_after) < 0 OR arg_max(open_after, seq) <> 0
+),
+r AS (SELECT * FROM p WHERE kind = 'SEND_CHOICES'),
+o AS (SELECT * FROM p WHERE kind = 'CHOICES' AND choice_id IS NOT NULL),
+paired AS (
+    SELECT r.game_id, m2.seq AS offer_seq, m2.choice_type, coalesce(len(r.options), 0) AS n
+    FROM r LEFT JOIN LATERAL (
+        SELECT * FROM o WHERE o.game_id = r.game_id AND o.choice_id = r.choice_id AND o.seq < r.seq
+        ORDER BY o.seq DESC LIMIT 1
+    ) m2 ON true
+),
+no_start AS (
+    SELECT game_id FROM p GROUP BY game_id
+    HAVING count(*) FILTER (WHERE kind = 'CREATE_GAME') = 0
+        OR count(*) FILTER (WHERE kind = 'PLAYER' AND entity_id = 2) = 0
+        OR count(*) FILTER (WHERE kind = 'PLAYER' AND entity_id = 3) = 0
+)
+SELECT game_id, 'unbalanced_blocks' AS reason FROM unbalanced
+UNION
+SELECT game_id, 'orphan_response' FROM paired WHERE offer_seq IS NULL
+UNION
+SELECT game_id, 'multiple_picks' FROM paired WHERE offer_seq IS NOT NULL AND choice_type = 'GENERAL' AND n <> 1
+UNION
+SELECT game_id, 'no_start' FROM no_start
+"""
