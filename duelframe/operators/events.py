@@ -513,3 +513,48 @@ SELECT game_id, entity_id, tag, seq, value,
 FROM latest
 WINDOW w AS (PARTITION BY game_id, entity_id, tag ORDER BY seq)
 """
+
+CHOICE_EVENTS_SQL = _PACKET_STATE_SQL + """,
+r AS (SELECT game_id, seq, choice_id, options FROM w WHERE kind = 'SEND_CHOICES'),
+o AS (SELECT * FROM w WHERE kind = 'CHOICES' AND choice_id IS NOT NULL),
+paired AS (
+    SELECT r.game_id, r.seq AS response_seq, r.options AS picked, m.seq AS offer_seq
+    FROM r JOIN LATERAL (
+        SELECT seq FROM o WHERE o.game_id = r.game_id AND o.choice_id = r.choice_id AND o.seq < r.seq
+        ORDER BY o.seq DESC LIMIT 1
+    ) m ON true
+),
+first_answer AS (
+    SELECT game_id, offer_seq, arg_min(picked, response_seq) AS picked FROM paired GROUP BY game_id, offer_seq
+),
+offers AS (
+    SELECT o.game_id, o.seq, o.choice_id, o.turn, o.entity_id, o.source_entity_id, o.options AS offered, a.picked
+    FROM o JOIN first_answer a ON a.game_id = o.game_id AND a.offer_seq = o.seq
+    WHERE coalesce(o.choice_type, '') <> 'MULLIGAN' AND len(a.picked) = 1
+),
+cards AS (SELECT game_id, entity_id, seq, card_id FROM w WHERE entity_id IS NOT NULL AND card_id IS NOT NULL),
+finals AS (SELECT game_id, entity_id, arg_max(card_id, seq) AS final_card_id FROM cards GROUP BY game_id, entity_id),
+opts AS (
+    SELECT f.game_id, f.seq, u.pos, u.e,
+        coalesce(
+            (SELECT arg_max(c.card_id, c.seq) FROM cards c WHERE c.game_id = f.game_id AND c.entity_id = u.e AND c.seq <= f.seq),
+            (SELECT final_card_id FROM finals x WHERE x.game_id = f.game_id AND x.entity_id = u.e)
+        ) AS card
+    FROM offers f, (SELECT generate_subscripts(f.offered, 1) AS pos, unnest(f.offered) AS e) u
+),
+resolved AS (
+    SELECT f.*,
+        (SELECT final_card_id FROM finals x WHERE x.game_id = f.game_id AND x.entity_id = f.source_entity_id) AS source_card_id,
+        coalesce(
+            (SELECT arg_max(c.card_id, c.seq) FROM cards c WHERE c.game_id = f.game_id AND c.entity_id = f.picked[1] AND c.seq <= f.seq),
+            (SELECT final_card_id FROM finals x WHERE x.game_id = f.game_id AND x.entity_id = f.picked[1])
+        ) AS picked_card,
+        coalesce((SELECT list(card ORDER BY pos) FROM opts WHERE opts.game_id = f.game_id AND opts.seq = f.seq), []::VARCHAR[]) AS option_cards
+    FROM offers f
+)
+SELECT game_id, seq, choice_id, turn, (entity_id - 1)::INTEGER AS seat, source_card_id,
+    option_cards AS options, picked_card AS picked,
+    CASE WHEN list_position(offered, picked[1]) > 0 THEN list_position(offered, picked[1]) END::INTEGER AS picked_slot
+FROM resolved
+WHERE source_card_id = 'ORN_233'
+"""
