@@ -558,3 +558,13 @@ SELECT game_id, seq, choice_id, turn, (entity_id - 1)::INTEGER AS seat, source_c
 FROM resolved
 WHERE source_card_id = 'ORN_233'
 """
+
+WITH_OUTCOME_SQL = f"""
+WITH plays AS ({CARD_PLAYS_SQL}),
+players AS ({PLAYER_SUMMARY_SQL})
+SELECT plays.game_id, plays.seq, plays.seat, own.outcome,
+    CASE WHEN own.seat IS NOT NULL THEN opp.outcome END AS opponent_outcome
+FROM plays
+LEFT JOIN players own ON own.game_id = plays.game_id AND own.seat = plays.seat
+LEFT JOIN players opp ON opp.game_id = plays.game_id AND opp.seat = 3 - plays.seat
+"""
