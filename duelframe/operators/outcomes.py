@@ -249,3 +249,55 @@ def top_bottom_pairs(rates: DataFrame, k: int = 5) -> DataFrame:
     bottom = ranked_top(pairs, [F.col("win_rate").asc(), F.col("games").desc(), F.col("hero"), F.col("pick")], k)
     cols = ["rank", "hero", "pick", "games", "win_rate"]
     return top.select(F.lit("top").alias("direction"), *cols).unionByName(bottom.select(F.lit("bottom").alias("direction"), *cols))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``replay_packets`` and
+# ``card_catalogue`` tables for both seats of every accepted game and the
+# outcome counts per class; the tests compare the DataFrame jobs with it.
+def _both_sides_sql() -> str:
+    from duelframe.operators.events import INITIAL_DECKS_SQL, PLAYER_SUMMARY_SQL
+    from duelframe.operators.quality import QUARANTINE_GAMES_SQL
+
+    return f"""
+WITH q AS ({QUARANTINE_GAMES_SQL}),
+pl AS ({PLAYER_SUMMARY_SQL}),
+dk AS ({INITIAL_DECKS_SQL}),
+fp AS (
+    SELECT game_id,
+        arg_min(v, seq) FILTER (WHERE kind = 'CREATE_GAME' AND v IS NOT NULL) AS first_player
+    FROM (
+        SELECT DISTINCT ON (game_id, seq) game_id, seq, kind,
+            TRY_CAST(list_filter(tags, lambda t: t.tag = 'FIRST_PLAYER')[-1].value AS INTEGER) AS v
+        FROM replay_packets
+    )
+    GROUP BY game_id
+),
+s AS (
+    SELECT pl.game_id, pl.seat, pl.hero, pl.outcome, dk.deck, c.card_class AS cls
+    FROM pl
+    JOIN dk ON dk.game_id = pl.game_id AND dk.seat = pl.seat
+    LEFT JOIN card_catalogue c ON c.card_id = pl.hero
+    WHERE pl.game_id NOT IN (SELECT game_id FROM q)
+)
+SELECT a.game_id, a.seat, (a.seat = fp.first_player) AS went_first,
+    a.hero AS own_hero, a.cls AS own_class, a.outcome AS own_outcome, a.deck AS own_deck,
+    b.hero AS opp_hero, b.cls AS opp_class, b.outcome AS opp_outcome, b.deck AS opp_deck
+FROM s a
+JOIN s b ON b.game_id = a.game_id AND b.seat = 3 - a.seat
+LEFT JOIN fp ON fp.game_id = a.game_id
+"""
+
+
+BOTH_SIDES_SQL = _both_sides_sql()
+
+OUTCOME_CROSSTAB_SQL = f"""
+WITH sides AS ({BOTH_SIDES_SQL})
+SELECT own_class, count(*) AS sides,
+    count(*) FILTER (WHERE own_outcome = 'WON') AS won,
+    count(*) FILTER (WHERE own_outcome = 'LOST') AS lost,
+    count(*) FILTER (WHERE own_outcome = 'TIED') AS tied,
+    count(*) FILTER (WHERE own_outcome = 'PLAYING') AS playing
+FROM sides
+WHERE own_class IS NOT NULL
+GROUP BY own_class
+"""
