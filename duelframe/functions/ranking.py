@@ -4,7 +4,7 @@
 For result sets that grow with the data (distinct openings, clusters) the rows
 are instead range-partitioned by the sort order, numbered within each
 partition, and shifted by the number of rows in all earlier partitions (one
-small row per partition, broadcast back).
+small row per partition).
 """
 
 from __future__ import annotations
@@ -12,20 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duelframe.functions.storage import stored
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` with ``name`` = 1-based position in ``order`` (which must be a total order).
 
-    The range-sorted rows are checkpointed to the session's checkpoint folder
-    first, so the per-partition numbering and the partition sizes are read
-    from the same materialized partitions. Without a checkpoint folder the
-    single-task window is used instead (same result).
+    The range-sorted rows are stored first, so the numbering and the partition
+    sizes are read from the same rows.
     """
-    spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    parts = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = stored(df.orderBy(*order).withColumn("_part", F.spark_partition_id()), "ordered")
     local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     # One row per partition: bounded by the partition count.
     sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
@@ -33,8 +29,4 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
         "_part",
         F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
-    return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_part", "_local", "_offset")
-    )
+    return local.join(offsets, "_part").withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
