@@ -6,13 +6,14 @@ from duelframe.functions.columns import (
     int_tag,
     tag_value,
 )
-from duelframe.functions.sizing import bounded_broadcast, checkpoint_dir
+from duelframe.functions.storage import fresh_folder, shared_folder, stored
 
 __all__ = [
-    "bounded_broadcast",
-    "checkpoint_dir",
     "deck_text",
+    "fresh_folder",
     "half_tie_rate",
     "int_tag",
+    "shared_folder",
+    "stored",
     "tag_value",
 ]

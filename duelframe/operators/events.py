@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duelframe.functions.columns import int_tag
 from duelframe.operators.gamelog import (
+    GAME_ENTITY,
     SEATS,
     answered_offers,
     block_roles,
     choice_status,
+    first_by_seq,
     game_facts,
     is_draw,
     is_play,
+    last_by_seq,
     packet_state,
     paired_choices,
     resolve_offers,
@@ -65,7 +69,8 @@ def games_with_friendly(facts: DataFrame, parsed_manifest: DataFrame) -> DataFra
 
 def resolve_revealed(packets: DataFrame) -> DataFrame:
     """Every entity of every game with its first and final identity, for back-filling hidden cards."""
-    u = unique_packets(packets).where(F.col("entity_id").isNotNull())
+    # Least and greatest values are the same with repeated packets, so each task combines its own before the shuffle.
+    u = packets.where(F.col("entity_id").isNotNull())
     has_card = F.col("card_id").isNotNull()
     return u.groupBy("game_id", "entity_id").agg(
         F.min_by(F.when(has_card, F.col("card_id")), F.when(has_card, F.col("seq"))).alias("first_card_id"),
@@ -83,8 +88,16 @@ def resolve_revealed(packets: DataFrame) -> DataFrame:
 
 
 def game_summary(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
-    """One row per game: first player, recording player and final turn."""
-    facts = game_facts(packet_state(packets))
+    """One row per game: first player, recording player and final turn.
+
+    First and last values do not change when packets repeat, so every task
+    combines its packets before the shuffle and sends one row per game.
+    """
+    kind, on_game = F.col("kind"), F.col("entity_id") == GAME_ENTITY
+    facts = packets.groupBy("game_id").agg(
+        first_by_seq(int_tag("FIRST_PLAYER"), kind == "CREATE_GAME").cast("int").alias("first_player"),
+        F.coalesce(last_by_seq(int_tag("TURN"), on_game), F.lit(0)).cast("int").alias("turns"),
+    )
     return games_with_friendly(facts, parsed_manifest).select(
         "game_id",
         "first_player",
@@ -93,11 +106,6 @@ def game_summary(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
     )
 
 
-def final_turns(packets: DataFrame) -> DataFrame:
-    """Per game, the TURN value last set on the game entity, 0 if never set."""
-    return game_facts(packet_state(packets)).select("game_id", "turns")
-
-
 PLAYER_FIELDS = {
     "entity_id": "{s}",
     "hero": "hero{s}",
@@ -197,9 +205,7 @@ def choice_events(
     Exactly one pick is required; ``n_options`` drops offers of another size and
     ``require_revealed`` those whose first option was still hidden at the offer.
     """
-    answered = answered_offers(packets).where(
-        (F.coalesce(F.col("choice_type"), F.lit("")) != "MULLIGAN") & (F.size("picked") == 1)
-    )
+    answered = answered_offers(packets, one_pick=True).where(F.coalesce(F.col("choice_type"), F.lit("")) != "MULLIGAN")
     if n_options is not None:
         answered = answered.where(F.size("offered") == n_options)
     if choice_type is not None:
@@ -241,9 +247,8 @@ def initial_decks(packets: DataFrame, cards: DataFrame | None = None, collectibl
         return decks
     if cards is None:
         raise ValueError("collectible_only needs the card catalogue")
-    from duelframe.functions.sizing import bounded_broadcast
 
-    keep = bounded_broadcast(cards.where(F.col("collectible")).select(F.col("card_id").alias("_card")))
+    keep = cards.where(F.col("collectible")).select(F.col("card_id").alias("_card"))
     items = decks.select("game_id", "seat", F.explode_outer("deck").alias("_card"))
     kept = items.join(keep.withColumn("_keep", F.lit(True)), "_card", "left").groupBy("game_id", "seat").agg(
         F.array_sort(F.collect_list(F.when(F.col("_keep"), F.col("_card")))).alias("deck")

@@ -113,13 +113,13 @@ def packet_state(packets: DataFrame, deduplicated: bool = False) -> DataFrame:
     ).withColumn("card_known", F.coalesce("card_id", "card_before"))
 
 
-def _last_by_seq(value: Column, where: Column) -> Column:
+def last_by_seq(value: Column, where: Column) -> Column:
     """Aggregate: ``value`` on the row of greatest seq where ``where`` holds and value is set."""
     ok = where & value.isNotNull()
     return F.max_by(F.when(ok, value), F.when(ok, F.col("seq")))
 
 
-def _first_by_seq(value: Column, where: Column) -> Column:
+def first_by_seq(value: Column, where: Column) -> Column:
     ok = where & value.isNotNull()
     return F.min_by(F.when(ok, value), F.when(ok, F.col("seq")))
 
@@ -179,8 +179,8 @@ def game_facts(state: DataFrame) -> DataFrame:
     open_after = F.col("depth") + F.col("step")
     marker = F.col("step") != 0
     aggs = [
-        _first_by_seq(int_tag("FIRST_PLAYER"), kind == "CREATE_GAME").alias("first_player"),
-        _last_by_seq(F.col("set_turn"), F.lit(True)).alias("_turns"),
+        first_by_seq(int_tag("FIRST_PLAYER"), kind == "CREATE_GAME").alias("first_player"),
+        last_by_seq(F.col("set_turn"), F.lit(True)).alias("_turns"),
         F.max("set_turn").alias("_max_turn"),
         F.count_if(kind == "CREATE_GAME").alias("creates"),
         F.count(F.lit(1)).alias("packets"),
@@ -188,7 +188,7 @@ def game_facts(state: DataFrame) -> DataFrame:
         F.max("logged_at").alias("last_logged_at"),
         F.coalesce(F.max(F.col("set_playstate").isin(*FINAL_STATES)), F.lit(False)).alias("ended"),
         F.min(F.when(marker, open_after)).alias("_lowest_open"),
-        _last_by_seq(F.when(marker, open_after), marker).alias("_left_open"),
+        last_by_seq(F.when(marker, open_after), marker).alias("_left_open"),
         _history(
             {"entity_id": ent, "card_id": F.col("card_id")},
             ent.isNotNull()
@@ -211,12 +211,12 @@ def game_facts(state: DataFrame) -> DataFrame:
         aggs += [
             F.coalesce(F.max((kind == "PLAYER") & player), F.lit(False)).alias(f"has_player{s}"),
             F.coalesce(
-                _first_by_seq(F.col("set_hero"), (kind == "PLAYER") & player),
-                _first_by_seq(F.col("set_hero"), player),
+                first_by_seq(F.col("set_hero"), (kind == "PLAYER") & player),
+                first_by_seq(F.col("set_hero"), player),
             ).alias(f"hero_entity{s}"),
-            _last_by_seq(F.col("set_playstate"), player).alias(f"_outcome{s}"),
-            _last_by_seq(tag_value("FATIGUE"), player).alias(f"_fatigue{s}"),
-            _last_by_seq(tag_value("HERO_POWER_USES"), player).alias(f"_hpu{s}"),
+            last_by_seq(F.col("set_playstate"), player).alias(f"_outcome{s}"),
+            last_by_seq(tag_value("FATIGUE"), player).alias(f"_fatigue{s}"),
+            last_by_seq(tag_value("HERO_POWER_USES"), player).alias(f"_hpu{s}"),
             F.array_sort(
                 F.collect_set(
                     F.when(is_starting_deck_card() & (F.col("set_controller") == s), F.col("final_card_id"))
@@ -345,14 +345,18 @@ def choice_status(picked: str = "picked", offer: str = "offer") -> Column:
     )
 
 
-def answered_offers(packets: DataFrame) -> DataFrame:
+def answered_offers(packets: DataFrame, one_pick: bool = False) -> DataFrame:
     """One row per offer that some response answers, with its first answer.
 
+    With ``one_pick`` only answers that choose exactly one option count.
+
     Columns: game_id, seq (the offer), response_seq, choice_id, choice_type,
     source_entity_id, offer_entity_id, offered, picked. Grouped by (game_id,
     offer seq) inside the game partitions.
     """
     paired = paired_choices(packets).where(F.col("offer").isNotNull())
+    if one_pick:
+        paired = paired.where(F.size("picked") == 1)
     return paired.groupBy("game_id", F.col("offer.offer_seq").alias("seq")).agg(
         F.min_by(F.struct(F.col("seq").alias("response_seq"), "choice_id", "offer", "picked"), "seq").alias("a")
     ).select(

@@ -46,6 +46,8 @@ def _identifiable(design: DataFrame, n: int) -> list[int]:
 def outcome_model(perspective: DataFrame, factors=("own_hero", "other_hero", "other_pick"), label: str = "won", max_iter: int = 50) -> DataFrame:
     """Logit of winning on the factors with an intercept; coefficients, errors, z and p-values.
 
+    A fit that has not converged after ``max_iter`` rounds is an error.
+
     Rows are first grouped by factor levels into (wins, losses) weights, so the
     fit runs over at most one row per level combination and outcome; the
     likelihood equals that of the raw rows.
@@ -84,11 +86,9 @@ def outcome_model(perspective: DataFrame, factors=("own_hero", "other_hero", "ot
         assembled = stacked.withColumn("features", empty())
     glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="y", weightCol="w", maxIter=max_iter, fitIntercept=True)
     model = glm.fit(assembled)
-    try:
-        errors = list(model.summary.coefficientStandardErrors)
-    except Exception:
-        # Separated or degenerate data: no information matrix, no defined terms.
-        return spark.createDataFrame([], schema)
+    if model.summary.numIterations >= max_iter:
+        raise ValueError(f"the fit has not converged after {max_iter} rounds")
+    errors = list(model.summary.coefficientStandardErrors)
     coefs = list(model.coefficients) + [model.intercept]
     terms = names + ["Intercept"]
     out = []

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duelframe.functions.columns import deck_text, half_tie_rate
-from duelframe.functions.sizing import bounded_broadcast
 
 CLASSES = ("DRUID", "HUNTER", "MAGE", "PALADIN", "PRIEST", "ROGUE", "SHAMAN", "WARLOCK", "WARRIOR")
 # Class-pick cards offered by the draft card, one per class in class order.
@@ -32,7 +31,7 @@ def ranked_top(df: DataFrame, order: list, k: int, name: str = "rank") -> DataFr
 
 def both_sides(deck_report: DataFrame, cards: DataFrame) -> DataFrame:
     """Each game seen from both seats, own and opponent columns swapped."""
-    classes = bounded_broadcast(cards.select(F.col("card_id").alias("hero"), F.col("card_class").alias("cls")))
+    classes = cards.select(F.col("card_id").alias("hero"), F.col("card_class").alias("cls"))
     g = deck_report
     for s in (1, 2):
         c = classes.withColumnRenamed("hero", f"hero{s}").withColumnRenamed("cls", f"class{s}")
@@ -184,10 +183,11 @@ def player_perspective(draft_games: DataFrame) -> DataFrame:
 def offer_indicators(perspective: DataFrame, levels=CLASS_PICKS) -> DataFrame:
     """Per game, how many of the recording player's options equal each class-pick card."""
     opts = F.coalesce(F.col("own_options"), F.array().cast("array<string>"))
-    return perspective.select(
-        "game_id",
-        *[F.size(F.filter(opts, lambda x, lv=lv: x == F.lit(lv))).cast("int").alias(f"n_{lv.lower()}") for lv in levels],
-    )
+
+    def times(card: str) -> F.Column:
+        return F.size(F.filter(opts, lambda x: x == F.lit(card))).cast("int")
+
+    return perspective.select("game_id", *[times(card).alias(f"n_{card.lower()}") for card in levels])
 
 
 def draft_sides(perspective: DataFrame) -> DataFrame:

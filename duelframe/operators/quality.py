@@ -32,11 +32,6 @@ def with_reasons(facts: DataFrame, packets: DataFrame) -> DataFrame:
     return j.withColumn("reasons", reasons).drop("orphan_response", "multiple_picks")
 
 
-def accepted_facts(packets: DataFrame) -> DataFrame:
-    """Facts of the games that break no rule."""
-    return with_reasons(game_facts(packet_state(packets)), packets).where(F.size("reasons") == 0)
-
-
 def quarantine_games(packets: DataFrame) -> DataFrame:
     """One row per (game, reason) for every structural rule the game breaks."""
     facts = game_facts(packet_state(packets)).select("game_id", "balanced", "creates", "has_player1", "has_player2")
@@ -62,7 +57,7 @@ def split_games(packets: DataFrame, strict: bool = False) -> tuple[DataFrame, Da
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Write the rejected games with their reasons."""
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.parquet(path)
 
 
 def load_audit(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:

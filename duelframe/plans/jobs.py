@@ -7,16 +7,15 @@ Jobs that write files put them under the session's shared checkpoint folder
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from duelframe.functions.sizing import checkpoint_dir
+from duelframe.functions.storage import fresh_folder, stored
 from duelframe.operators import choices as C
 from duelframe.operators import events as E
 from duelframe.operators import models as M
 from duelframe.operators import openings as OP
 from duelframe.operators import outcomes as O
+from duelframe.operators import players as PL
 from duelframe.operators import quality as Q
 from duelframe.operators import similarity as SIM
 from duelframe.operators import state as ST
@@ -28,6 +27,7 @@ from duelframe.sources import objects as OB
 from duelframe.sources import reports as RP
 from duelframe.sources import tables as T
 from duelframe.sources import textlogs as TL
+from duelframe.sources import xmlreplays as XR
 
 
 def _packets(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,29 +42,13 @@ def _cards(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_catalogue(spark, folder)
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the session's shared checkpoint folder.
-
-    Used on per-game or per-side tables (one row per game, side or document,
-    far smaller than the packets) that several branches of a job read: each
-    branch then scans the checkpoint instead of repeating the per-game plan,
-    and the lineage back to the packets is cut. A session that names no
-    checkpoint folder gets the plain lazy DataFrame (same rows, no reuse).
-    """
-    if not df.sparkSession.conf.get("spark.checkpoint.dir", None):
-        return df
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's files under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 # Sources
 def ingest_manifest(spark, folder):
-    return _manifest(spark, folder)
+    """Writes the parsed manifest, rejected lines included, and returns it."""
+    target = fresh_folder(spark, "manifest")
+    parsed = _manifest(spark, folder)
+    MF.write_manifest(parsed, target)
+    return spark.read.schema(parsed.schema).parquet(target).select(parsed.columns)
 
 
 def fetch_replay_objects(spark, folder):
@@ -72,7 +56,15 @@ def fetch_replay_objects(spark, folder):
 
 
 def shred_text_logs(spark, folder):
-    return TL.shred_text_logs(fetch_replay_objects(spark, folder))
+    """Writes the packet table of all fetched logs and returns it."""
+    target = fresh_folder(spark, "packets")
+    packets = TL.shred_text_logs(fetch_replay_objects(spark, folder))
+    TL.write_packets(packets, target)
+    return spark.read.schema(packets.schema).parquet(target)
+
+
+def shred_xml_replays(spark, folder):
+    return XR.shred_xml(T.read_documents(spark, folder))
 
 
 # State
@@ -140,7 +132,13 @@ def with_outcome(spark, folder):
 
 # Quality
 def quarantine_games(spark, folder):
-    return Q.quarantine_games(_packets(spark, folder))
+    """Splits the packets, writes those of good games and the rejected games with reasons, and returns the latter."""
+    target = fresh_folder(spark, "quarantine")
+    rejected = Q.quarantine_games(_packets(spark, folder))
+    Q.write_quarantine(rejected, f"{target}/rejected")
+    rejected = spark.read.schema(rejected.schema).parquet(f"{target}/rejected")
+    TL.write_packets(Q.drop_rejected(_packets(spark, folder), rejected), f"{target}/packets")
+    return rejected
 
 
 def load_audit(spark, folder):
@@ -149,7 +147,10 @@ def load_audit(spark, folder):
 
 # Reports
 def timeline_report(spark, folder):
-    return R.timeline_report(_packets(spark, folder), _manifest(spark, folder))
+    """Writes the report as tagged CSV rows and returns it."""
+    report = stored(R.timeline_report(_packets(spark, folder), _manifest(spark, folder)), "timeline")
+    RP.write_tagged_report(report, fresh_folder(spark, "tagged-report"))
+    return report
 
 
 def draft_report(spark, folder):
@@ -161,7 +162,11 @@ def deck_report(spark, folder):
 
 
 def effect_report(spark, folder):
-    return R.effect_report(_packets(spark, folder))
+    """Writes the row of every game with such a play, and returns the plays."""
+    plays = stored(R.effect_report(_packets(spark, folder)), "effects")
+    games = R.effect_report_games(plays, _packets(spark, folder), _manifest(spark, folder))
+    games.write.parquet(fresh_folder(spark, "effect-games"))
+    return plays
 
 
 def discover_report(spark, folder):
@@ -174,7 +179,7 @@ def event_impact(spark, folder):
 
 # Outcomes
 def both_sides(spark, folder):
-    return materialized(SD.deck_study_sides(_packets(spark, folder), _manifest(spark, folder), _cards(spark, folder)))
+    return stored(SD.deck_study_sides(_packets(spark, folder), _manifest(spark, folder), _cards(spark, folder)))
 
 
 def outcome_crosstab(spark, folder):
@@ -198,11 +203,11 @@ def counter_picks(spark, folder):
 
 
 def deck_counter_study(spark, folder):
-    return O.counter_picks(both_sides(spark, folder))
+    return SD.deck_counter_study(both_sides(spark, folder), fresh_folder(spark, "deck-study"))
 
 
 def player_perspective(spark, folder):
-    return materialized(SD.draft_perspective(_packets(spark, folder), _manifest(spark, folder)))
+    return stored(SD.draft_perspective(_packets(spark, folder), _manifest(spark, folder)))
 
 
 def offer_indicators(spark, folder):
@@ -218,16 +223,29 @@ def win_rate_matrix(spark, folder):
 
 
 def draft_outcome_study(spark, folder):
-    return O.top_bottom_pairs(O.win_rates(player_perspective(spark, folder)))
+    return SD.draft_outcome_study(player_perspective(spark, folder), fresh_folder(spark, "draft-study"))
 
 
 def outcome_model(spark, folder):
     return M.outcome_model(player_perspective(spark, folder))
 
 
+# Players
+def player_profiles(spark, folder):
+    packets = _packets(spark, folder)
+    return PL.player_profiles(T.read_players(spark, folder), packets, Q.quarantine_games(packets), _cards(spark, folder))
+
+
+def read_counts(spark, folder):
+    """Exports the number of games of every player as JSON lines and reads them back."""
+    target = RP.new_version(fresh_folder(spark, "player-counts"))
+    PL.games_per_player(T.read_players(spark, folder)).write.json(target)
+    return RP.read_counts(spark, target.rsplit("/", 1)[0], "player_id long, games long")
+
+
 # Discover choices
 def _discover(spark, folder):
-    return materialized(E.choice_events(_packets(spark, folder), source_card="ORN_233"))
+    return stored(E.choice_events(_packets(spark, folder), source_card="ORN_233"))
 
 
 def stack_options(spark, folder):
@@ -259,11 +277,14 @@ def top_bottom_per_group(spark, folder):
 
 
 def discover_pick_study(spark, folder):
-    return SD.discover_pick_rates(_discover(spark, folder), _cards(spark, folder))
+    return SD.discover_pick_study(_discover(spark, folder), _cards(spark, folder), fresh_folder(spark, "discover-study"))
 
 
 def with_card_attributes(spark, folder):
-    return C.with_card_attributes(E.initial_decks(_packets(spark, folder)), _cards(spark, folder))
+    """Writes the rows that name unknown cards to quarantine, and returns all rows."""
+    rows = stored(C.with_card_attributes(E.initial_decks(_packets(spark, folder)), _cards(spark, folder)), "decks")
+    Q.write_quarantine(C.unknown_card_rows(rows), fresh_folder(spark, "unknown-cards"))
+    return rows
 
 
 # Game lengths
@@ -297,7 +318,7 @@ def item_lift(spark, folder):
 
 
 def first_turn_lift_study(spark, folder):
-    return S.first_turn_lift_study(T.read_first_turn_stats(spark, folder))
+    return SD.first_turn_lift_study(T.read_first_turn_stats(spark, folder), fresh_folder(spark, "first-turn-study"))
 
 
 # Card usage
@@ -321,7 +342,7 @@ def choice_lift_ci(spark, folder):
 
 # Similarity
 def deck_vectors(spark, folder):
-    return materialized(SIM.deck_vectors(deck_groups(spark, folder)))
+    return stored(SIM.deck_vectors(deck_groups(spark, folder)))
 
 
 def similar_decks(spark, folder):
@@ -340,7 +361,7 @@ def deck_clusters(spark, folder):
 def _openings(spark, folder):
     from duelframe.operators.gamelog import game_facts, packet_state
 
-    return materialized(OP.game_openings(game_facts(packet_state(_packets(spark, folder))), _cards(spark, folder)))
+    return stored(OP.game_openings(game_facts(packet_state(_packets(spark, folder))), _cards(spark, folder)))
 
 
 def opening_sequences(spark, folder):
@@ -356,18 +377,18 @@ def opening_tree(spark, folder):
 
 
 def prune_tree(spark, folder):
-    return OP.prune_tree(materialized(opening_tree(spark, folder)))
+    return OP.prune_tree(stored(opening_tree(spark, folder)))
 
 
 def best_moves(spark, folder):
-    return OP.best_moves(materialized(prune_tree(spark, folder)))
+    return OP.best_moves(stored(prune_tree(spark, folder)))
 
 
 # Warehouse
 def build_warehouse(spark, folder):
     from duelframe.plans.warehouse import build_warehouse as build, warehouse_counts
 
-    paths = build(_packets(spark, folder), _manifest(spark, folder), scratch_folder(spark, "warehouse"))
+    paths = build(_packets(spark, folder), _manifest(spark, folder), fresh_folder(spark, "warehouse"))
     return warehouse_counts(spark, paths)
 
 
@@ -375,31 +396,35 @@ def build_warehouse(spark, folder):
 def incremental_load(spark, folder):
     from duelframe.streaming.incremental import load_incremental, read_game_table
 
-    target = scratch_folder(spark, "game-table")
+    target = fresh_folder(spark, "game-table")
     load_incremental(spark, folder, f"{target}/table", f"{target}/checkpoint", file_pattern="replay_packets*.parquet")
     return read_game_table(spark, f"{target}/table")
 
 
 # Report files
 def write_tagged_report(spark, folder):
-    out = RP.write_tagged_report(timeline_report(spark, folder), scratch_folder(spark, "tagged-report"))
+    report = R.timeline_report(_packets(spark, folder), _manifest(spark, folder))
+    out = RP.write_tagged_report(report, fresh_folder(spark, "tagged-report"))
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
 def read_tagged_report(spark, folder):
-    target = scratch_folder(spark, "tagged-report")
-    RP.write_tagged_report(timeline_report(spark, folder), target)
+    """Writes the game and player rows of the report as typed tables, and returns its list items."""
+    target = fresh_folder(spark, "tagged-report")
+    RP.write_tagged_report(R.timeline_report(_packets(spark, folder), _manifest(spark, folder)), target)
+    RP.read_tagged_meta(spark, target).write.parquet(fresh_folder(spark, "report-games"))
+    RP.read_tagged_players(spark, target).write.parquet(fresh_folder(spark, "report-players"))
     return RP.read_tagged_report(spark, target)
 
 
 def read_report(spark, folder):
-    target = scratch_folder(spark, "deck-report")
+    target = fresh_folder(spark, "deck-report")
     RP.write_report(deck_report(spark, folder), target)
     return RP.read_report(spark, target)
 
 
 def export_keyed_json(spark, folder):
-    target = scratch_folder(spark, "usage-json")
+    target = fresh_folder(spark, "usage-json")
     RP.export_keyed_json(usage_pivot(spark, folder), target)
     return spark.read.schema(
         "key string, druid int, hunter int, mage int, paladin int, priest int, rogue int, shaman int, warlock int, warrior int"

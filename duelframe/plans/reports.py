@@ -199,9 +199,9 @@ def effect_report(packets: DataFrame, card_id: str = "MRW_046", max_turn: int |
     )
 
 
-def effect_report_games(packets: DataFrame, parsed_manifest: DataFrame, card_id: str = "MRW_046", max_turn: int | None = None) -> DataFrame:
-    """The game row of the effect report, for games with at least one reported play."""
-    rows = effect_report(packets, card_id, max_turn).select("game_id").distinct()
+def effect_report_games(plays: DataFrame, packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
+    """The game row of the effect report, for games with at least one of the reported ``plays``."""
+    rows = plays.select("game_id").distinct()
     return game_context(packets, parsed_manifest).join(rows, "game_id", "left_semi").select(*GAME_COLUMNS)
 
 
@@ -212,9 +212,7 @@ def discover_report(packets: DataFrame, parsed_manifest: DataFrame, source_card:
     offering player's current hero and its vitals, both seats) is looked up
     in the offer's own game facts after one join on ``game_id``.
     """
-    offers = answered_offers(packets).where(
-        (F.col("choice_type") == "GENERAL") & (F.size("picked") == 1)
-    )
+    offers = answered_offers(packets, one_pick=True).where(F.col("choice_type") == "GENERAL")
     ctx = game_context(packets, parsed_manifest)
     r = resolve_offers(offers, ctx).where(
         (F.col("source_card_id") == source_card) & F.col("first_option_then").isNotNull()

@@ -1,7 +1,7 @@
 """Whole studies in one plan from the raw tables, writing their side tables.
 
-Each study returns its headline table lazily; ``write_*`` functions persist the
-side tables the analysts read (rates, matchups, matrices, per-class lists).
+Each study returns its headline table and writes the side tables that analysts
+read (rates, matchups, matrices, per-class lists) to a folder of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from duelframe.operators import choices as C
 from duelframe.operators import outcomes as O
 from duelframe.operators import stats as S
-from duelframe.operators.events import choice_events
 from duelframe.plans import reports as R
 
 
@@ -21,17 +20,16 @@ def deck_study_sides(packets: DataFrame, parsed_manifest: DataFrame, cards: Data
     return O.both_sides(R.deck_report(packets, parsed_manifest), cards)
 
 
-def deck_counter_study(packets: DataFrame, parsed_manifest: DataFrame, cards: DataFrame) -> DataFrame:
-    """Popular complete decks and the complete decks that beat them, from packets in one plan."""
-    return O.counter_picks(deck_study_sides(packets, parsed_manifest, cards))
+def deck_counter_study(sides: DataFrame, folder: str) -> DataFrame:
+    """Popular complete decks and the complete decks that beat them.
 
-
-def write_deck_study(packets: DataFrame, parsed_manifest: DataFrame, cards: DataFrame, folder: str) -> None:
-    """Write deck rates, matchups and counters as Parquet tables under ``folder``."""
-    sides = deck_study_sides(packets, parsed_manifest, cards)
-    O.deck_win_rates(sides).write.mode("overwrite").parquet(f"{folder}/deck_win_rates")
-    O.matchups(sides).write.mode("overwrite").parquet(f"{folder}/matchups")
-    O.counter_picks(sides).write.mode("overwrite").parquet(f"{folder}/counter_picks")
+    Also writes deck rates, matchups and counters as Parquet tables under
+    ``folder``; ``sides`` is read several times and should be stored.
+    """
+    O.deck_win_rates(sides).write.parquet(f"{folder}/deck_win_rates")
+    O.matchups(sides).write.parquet(f"{folder}/matchups")
+    O.counter_picks(sides).write.parquet(f"{folder}/counter_picks")
+    return sides.sparkSession.read.parquet(f"{folder}/counter_picks")
 
 
 def draft_perspective(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
@@ -39,23 +37,27 @@ def draft_perspective(packets: DataFrame, parsed_manifest: DataFrame) -> DataFra
     return O.player_perspective(R.draft_games(packets, parsed_manifest))
 
 
-def draft_outcome_study(packets: DataFrame, parsed_manifest: DataFrame, k: int = 5) -> DataFrame:
-    """Best and worst (hero, pick) pairs of the draft by win rate."""
-    return O.top_bottom_pairs(O.win_rates(draft_perspective(packets, parsed_manifest)), k)
+def draft_outcome_study(perspective: DataFrame, folder: str, k: int = 5) -> DataFrame:
+    """Best and worst (hero, pick) pairs of the draft by win rate.
 
+    Also writes the win-rate matrix and the three win-rate tables under ``folder``.
+    """
+    O.win_rate_matrix(perspective).write.parquet(f"{folder}/win_rate_matrix")
+    O.win_rates(perspective).write.partitionBy("grouping").parquet(f"{folder}/win_rates")
+    return O.top_bottom_pairs(perspective.sparkSession.read.parquet(f"{folder}/win_rates"), k)
 
-def write_draft_study(packets: DataFrame, parsed_manifest: DataFrame, folder: str) -> None:
-    """Write the win-rate matrix and the three win-rate tables under ``folder``."""
-    persp = draft_perspective(packets, parsed_manifest)
-    rates = O.win_rates(persp)
-    O.win_rate_matrix(persp).write.mode("overwrite").parquet(f"{folder}/win_rate_matrix")
-    for grouping in ("hero_pick", "pick", "hero"):
-        rates.where(F.col("grouping") == grouping).write.mode("overwrite").parquet(f"{folder}/win_rates_{grouping}")
 
+def discover_pick_study(events: DataFrame, cards: DataFrame, folder: str) -> DataFrame:
+    """Per option card name: offers, picks, pick rate and overall rank.
 
-def discover_pick_study(packets: DataFrame, cards: DataFrame, source_card: str = "ORN_233") -> DataFrame:
-    """Per option card name: offers, picks, pick rate and overall rank."""
-    return discover_pick_rates(choice_events(packets, source_card=source_card), cards)
+    Also writes position bias, cost curve and the top and bottom tables, overall and per class, under ``folder``.
+    """
+    rates = C.pick_rates(events, cards)
+    C.position_bias(events, cards).write.parquet(f"{folder}/position_bias")
+    C.picked_cost_curve(events, cards).write.parquet(f"{folder}/picked_cost_curve")
+    C.top_bottom(rates).write.parquet(f"{folder}/top_bottom")
+    C.top_bottom_per_group(rates, cards).write.parquet(f"{folder}/top_bottom_per_class")
+    return discover_pick_rates(events, cards)
 
 
 def discover_pick_rates(events: DataFrame, cards: DataFrame) -> DataFrame:
@@ -66,34 +68,12 @@ def discover_pick_rates(events: DataFrame, cards: DataFrame) -> DataFrame:
     return rates.withColumn("overall_rank", F.row_number().over(w).cast("int"))
 
 
-def write_discover_study(packets: DataFrame, cards: DataFrame, folder: str, source_card: str = "ORN_233") -> None:
-    """Write position bias, cost curve and per-class top and bottom tables under ``folder``."""
-    events = choice_events(packets, source_card=source_card)
-    rates = C.pick_rates(events, cards)
-    C.position_bias(events, cards).write.mode("overwrite").parquet(f"{folder}/position_bias")
-    C.picked_cost_curve(events, cards).write.mode("overwrite").parquet(f"{folder}/picked_cost_curve")
-    C.top_bottom(rates).write.mode("overwrite").parquet(f"{folder}/top_bottom")
-    C.top_bottom_per_group(rates, cards).write.mode("overwrite").parquet(f"{folder}/top_bottom_per_class")
-
-
-def write_first_turn_study(stats: DataFrame, folder: str, min_games: int = 300) -> None:
-    """Write the base, by-segment and by-card tables of the first-turn study under ``folder``."""
-    S.weighted_base_rate(stats).write.mode("overwrite").parquet(f"{folder}/base")
-    S.segment_lift(stats).write.mode("overwrite").parquet(f"{folder}/by_segment")
-    S.item_lift(stats, min_games).write.mode("overwrite").parquet(f"{folder}/by_card")
-
-
-__all__ = [
-    "deck_counter_study",
-    "deck_study_sides",
-    "discover_pick_study",
-    "draft_outcome_study",
-    "draft_perspective",
-    "write_deck_study",
-    "write_discover_study",
-    "write_draft_study",
-    "write_first_turn_study",
-]
+def first_turn_lift_study(stats: DataFrame, folder: str, min_games: int = 300) -> DataFrame:
+    """Base rate, games and segment lifts per class; also writes the base, by-segment and by-card tables under ``folder``."""
+    S.weighted_base_rate(stats).write.parquet(f"{folder}/base")
+    S.segment_lift(stats).write.parquet(f"{folder}/by_segment")
+    S.item_lift(stats, min_games).write.parquet(f"{folder}/by_card")
+    return S.first_turn_lift_study(stats)
 
 
 def choice_units(packets: DataFrame, parsed_manifest: DataFrame, cards: DataFrame, source_card: str = "ORN_233", max_turn: int = 10) -> DataFrame:
@@ -109,7 +89,6 @@ def choice_units(packets: DataFrame, parsed_manifest: DataFrame, cards: DataFram
     source card and turn of each offer are then looked up in the game's own
     histories, so the packet table is shuffled once.
     """
-    from duelframe.functions.sizing import bounded_broadcast
     from duelframe.operators.gamelog import (
         SEATS,
         answered_offers,
@@ -121,9 +100,7 @@ def choice_units(packets: DataFrame, parsed_manifest: DataFrame, cards: DataFram
     from duelframe.sources.manifest import latest_listing
 
     batches = latest_listing(parsed_manifest).where(F.col("batch").isNotNull()).select("game_id", "batch")
-    offers = answered_offers(packets).where(
-        (F.coalesce(F.col("choice_type"), F.lit("")) != "MULLIGAN") & (F.size("picked") == 1)
-    )
+    offers = answered_offers(packets, one_pick=True).where(F.coalesce(F.col("choice_type"), F.lit("")) != "MULLIGAN")
     per_game = offers.groupBy("game_id").agg(
         F.array_sort(
             F.collect_list(F.struct("seq", "source_entity_id", "offer_entity_id", "offered", "picked"))
@@ -133,7 +110,7 @@ def choice_units(packets: DataFrame, parsed_manifest: DataFrame, cards: DataFram
         "game_id", "turns", "reveals", "turn_marks",
         *[c for s in SEATS for c in (f"has_player{s}", f"hero{s}", f"outcome{s}")],
     )
-    classes = bounded_broadcast(cards.select(F.col("card_id").alias("_hero"), F.col("card_class").alias("_cls")))
+    classes = cards.select(F.col("card_id").alias("_hero"), F.col("card_class").alias("_cls"))
     g = facts.join(batches, "game_id").join(per_game, "game_id", "left")
     for s in SEATS:
         c = classes.withColumnRenamed("_hero", f"hero{s}").withColumnRenamed("_cls", f"class{s}")

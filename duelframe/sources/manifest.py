@@ -88,4 +88,4 @@ def latest_listing(parsed_manifest: DataFrame) -> DataFrame:
 
 def write_manifest(parsed_manifest: DataFrame, path: str) -> None:
     """Write the parsed manifest table, rejected lines included with their status."""
-    parsed_manifest.write.mode("overwrite").partitionBy("status").parquet(path)
+    parsed_manifest.write.partitionBy("status").parquet(path)

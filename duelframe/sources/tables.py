@@ -94,6 +94,16 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "card_catalogue")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored XML replays, one row per document."""
+    return _read(spark, folder, "replay_documents")
+
+
+def read_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Which account sat on which seat of a game (copies of a row possible)."""
+    return _read(spark, folder, "game_players")
+
+
 def read_first_turn_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Pre-aggregated wins per class, turn order and first-turn card."""
     return _read(spark, folder, "first_turn_stats")

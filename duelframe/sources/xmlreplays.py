@@ -10,8 +10,8 @@ its children, then a BLOCK_END.
 Documents are parsed on the executors, one Arrow batch at a time, with the
 standard-library XML parser (``mapInPandas``); Spark's own XML reader groups
 children by element name and loses the document order the packet sequence
-depends on. Only the first game of a document counts when
-``first_game_only`` is set. A document that does not parse yields no rows.
+depends on. A document that does not parse, or whose gzip body is cut off,
+yields no rows.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duelframe.sources.objects import decode_body
 from duelframe.sources.tables import TAG
 
 # Element names of the replay format and the packet kind each becomes.
@@ -63,10 +65,10 @@ def _int(v: str | None) -> int | None:
 
 def _packet(game_id: str, kind: str, el: ET.Element) -> dict:
     a = el.attrib
-    tags = [{"tag": t.attrib.get("tag"), "value": t.attrib.get("value")} for t in el if t.tag == "Tag"]
+    tags = [{"tag": t.attrib.get("name"), "value": t.attrib.get("value")} for t in el if t.tag == "Tag"]
     options = None
     if kind in ("CHOICES", "SEND_CHOICES"):
-        options = [_int(o.attrib.get("entity")) for o in el if o.tag == "Option"]
+        options = [_int(o.attrib.get("entity")) for o in el if o.tag == "Choice"]
     return {
         "game_id": game_id,
         "kind": kind,
@@ -74,8 +76,8 @@ def _packet(game_id: str, kind: str, el: ET.Element) -> dict:
         "card_id": a.get("card"),
         "tags": tags,
         "block_type": a.get("type") if kind == "BLOCK_START" else None,
-        "choice_id": _int(a.get("id")) if kind in ("CHOICES", "SEND_CHOICES") else None,
-        "choice_type": a.get("type") if kind == "CHOICES" else None,
+        "choice_id": _int(a.get("choice")) if kind in ("CHOICES", "SEND_CHOICES") else None,
+        "choice_type": a.get("choice_type") if kind == "CHOICES" else None,
         "source_entity_id": _int(a.get("source")) if kind == "CHOICES" else None,
         "options": options,
     }
@@ -94,35 +96,33 @@ def _walk(game_id: str, el: ET.Element, mapping: dict, out: list) -> None:
     out.append(_packet(game_id, kind, el))
 
 
-def shred_document(game_id: str, text: str, mapping: dict, first_game_only: bool = True) -> list[dict]:
-    """The packets of one document in document order, numbered from 1; [] if it does not parse."""
+def shred_document(name: str, text: str, mapping: dict) -> list[dict]:
+    """The packets of every game of a document in document order, numbered from 1 per game; [] if it does not parse.
+
+    A game without an id is named after the document and its place there.
+    """
     try:
         root = ET.fromstring(text)
     except ET.ParseError:
         return []
-    games = [root] if root.tag == "Game" else [g for g in root if g.tag == "Game"]
-    if first_game_only:
-        games = games[:1]
     out: list[dict] = []
-    for game in games:
+    for place, game in enumerate([root] if root.tag == "Game" else root.findall("Game"), start=1):
+        game_id, packets = game.attrib.get("id") or f"{name}#{place}", []
         for el in game:
-            _walk(game_id, el, mapping, out)
-    for i, row in enumerate(out, start=1):
-        row["seq"] = i
+            _walk(game_id, el, mapping, packets)
+        out += [row | {"seq": seq} for seq, row in enumerate(packets, start=1)]
     return out
 
 
-def shred_xml(documents: DataFrame, mapping: dict | None = None, first_game_only: bool = True) -> DataFrame:
-    """Packet rows of every document of ``documents`` (columns game_id and xml)."""
+def shred_xml(documents: DataFrame, mapping: dict | None = None) -> DataFrame:
+    """Packet rows of all games of ``documents`` (location, object_key, body), gunzipped where needed."""
     mapping = dict(mapping or DEFAULT_MAPPING)
     names = SHREDDED_SCHEMA.fieldNames()
 
     def shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows: list[dict] = []
-            for gid, text in zip(batch["game_id"], batch["xml"]):
-                if text is not None:
-                    rows.extend(shred_document(gid, text, mapping, first_game_only))
-            yield pd.DataFrame(rows, columns=names)
+            for name, text in zip(batch["name"], batch["text"]):
+                yield pd.DataFrame(shred_document(name, text, mapping), columns=names)
 
-    return documents.select("game_id", "xml").mapInPandas(shred, SHREDDED_SCHEMA)
+    texts = documents.select(F.concat_ws(":", "location", "object_key").alias("name"), decode_body("body").alias("d"))
+    return texts.where("d.status = 'ok'").select("name", F.col("d.text").alias("text")).mapInPandas(shred, SHREDDED_SCHEMA)

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from duelframe.functions.graph import connected_components
 from duelframe.operators import openings as OP
 from duelframe.operators import similarity as SIM
 from duelframe.plans import reports as R
@@ -107,17 +108,43 @@ def test_salted_pair_scores_equal_plain_join(spark):
         + [("Y", [f"c{i}"], 1) for i in range(10)],
         "own_class string, deck array<string>, size int",
     )
-    vectors = SIM.deck_vectors(groups.dropDuplicates(["own_class", "deck"]))
-    a = vectors.select(F.col("own_class").alias("a_class"), F.col("deck").alias("a_deck"), "token", F.col("weight").alias("wa"))
-    b = vectors.select(F.col("own_class").alias("b_class"), F.col("deck").alias("b_deck"), "token", F.col("weight").alias("wb"))
-    plain = a.join(b, "token").groupBy("a_class", "a_deck", "b_class", "b_deck").agg(F.sum(F.col("wa") * F.col("wb")).alias("cosine"))
-    salted = SIM.pair_scores(vectors, vectors, docs_per_salt=3)
-    got = {(r[0], tuple(r[1]), r[2], tuple(r[3])): r[4] for r in salted.collect()}
-    want = {(r[0], tuple(r[1]), r[2], tuple(r[3])): r[4] for r in plain.collect()}
+    _, weights = SIM.numbered_decks(SIM.deck_vectors(groups.dropDuplicates(["own_class", "deck"])))
+    a = weights.select(F.col("doc").alias("a"), "token", F.col("weight").alias("wa"))
+    b = weights.select(F.col("doc").alias("b"), "token", F.col("weight").alias("wb"))
+    plain = a.join(b, "token").groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("cosine"))
+    salted = SIM.pair_scores(weights, weights, docs_per_salt=3)
+    got = {(r.a, r.b): r.cosine for r in salted.collect()}
+    want = {(r.a, r.b): r.cosine for r in plain.collect()}
     assert set(got) == set(want)
     assert all(math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-15) for k in want)
 
 
+def test_components_of_chains_stars_and_loops(spark):
+    chain = [(i, i + 1) for i in range(100, 400)]
+    edges = chain[::2] + [(b, a) for a, b in chain[1::2]] + [(7, i) for i in range(8, 20)] + [(5, 5), (None, 3), (7, 8)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(5)).collect()
+    want = {i: 100 for i in range(100, 401)} | {i: 7 for i in range(7, 20)}
+    assert len(found) == len(want) and {r.node: r.component for r in found} == want
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_partial_decks_find_their_full_deck(spark):
+    groups = [("X", ["a", "b", "c"], 3), ("X", ["a", "b", "d"], 3), ("Y", ["e", "f", "g"], 3), ("X", ["a", "b"], 2), ("Y", ["a"], 1)]
+    vectors = SIM.deck_vectors(spark.createDataFrame(groups, "own_class string, deck array<string>, size int"))
+    got = {(",".join(r.p_deck), ",".join(r.f_deck)): r.is_best for r in SIM.complete_partial_decks(vectors).collect()}
+    assert got[("a,b", "a,b,c")] and not got[("a,b", "a,b,d")]
+    assert [f for (p, f), best in got.items() if p == "a" and best] == ["e,f,g"]
+
+
+def test_report_values_survive_byte_for_byte(spark, tmp_path):
+    # Made-up ids with blanks around them, commas, quotes and apostrophes.
+    ids = [" a", "b ", "c,d", 'e"f', "g'h", '"', "i: j"]
+    row = ("g 1 ", 1, 2, ids[0], ids[1], "WON", "LOST", 9, 0, 0, ids, [])
+    report = spark.createDataFrame([row], RP.DECK_REPORT_SCHEMA)
+    RP.write_report(report, str(tmp_path))
+    assert [tuple(r) for r in RP.read_report(spark, str(tmp_path)).collect()] == [row]
+
+
 def test_global_row_number_matches_single_task_window(spark):
     from pyspark.sql import Window
 

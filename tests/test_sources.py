@@ -1,27 +1,30 @@
 """Sources: XML replay shredding and manifest parsing on small inputs written here."""
 
+import gzip
 from datetime import datetime
 
 from duelframe.sources.manifest import ingest_manifest
+from duelframe.sources.objects import fetch_replay_objects
 from duelframe.sources.tables import MANIFEST_SCHEMA
+from duelframe.sources.textlogs import shred_text_logs
 from duelframe.sources.xmlreplays import DEFAULT_MAPPING, shred_document, shred_xml
 
 # A made-up replay: a play whose effect block creates a token, then an offer and its answer.
-REPLAY = """<Replay><Game>
-<GameEntity entity="1"><Tag tag="TURN" value="1"/></GameEntity>
+REPLAY = """<Replay><Game id="g" ts="2026-01-01T00:00:00Z"><MetaData><Tag name="X" value="1"/></MetaData>
+<GameEntity entity="1"><Tag name="TURN" value="1"/></GameEntity>
 <Block entity="10" card="CARD_A" type="PLAY">
   <Block entity="10" card="CARD_A" type="POWER">
-    <FullEntity entity="30" card="TOKEN &amp; CO"><Tag tag="ZONE" value="PLAY"/></FullEntity>
+    <FullEntity entity="30" card="TOKEN &amp; CO"><Tag name="ZONE" value="PLAY"/></FullEntity>
   </Block>
   <Unknown entity="99"/>
 </Block>
-<Choices entity="3" id="1" type="GENERAL" source="40"><Option entity="41"/><Option entity="42"/></Choices>
-<SendChoices entity="3" id="1"><Option entity="42"/></SendChoices>
+<Choices entity="3" choice="1" choice_type="GENERAL" source="40"><Choice entity="41"/><Choice entity="42"/></Choices>
+<SendChoices choice="1" entity="3"><Choice entity="42"/></SendChoices>
 </Game><Game><GameEntity entity="1"/></Game></Replay>"""
 
 
 def test_shred_document_keeps_order_and_nesting():
-    rows = shred_document("g", REPLAY, DEFAULT_MAPPING)
+    rows = [r for r in shred_document("doc", REPLAY, DEFAULT_MAPPING) if r["game_id"] == "g"]
     assert [(r["seq"], r["kind"], r["entity_id"]) for r in rows] == [
         (1, "CREATE_GAME", 1),
         (2, "BLOCK_START", 10),
@@ -39,11 +42,35 @@ def test_shred_document_keeps_order_and_nesting():
 
 
 def test_shred_xml_on_spark_skips_broken_documents(spark):
-    docs = spark.createDataFrame([("g", REPLAY), ("bad", "<Replay><Game>")], "game_id string, xml string")
-    got = shred_xml(docs)
-    assert got.count() == 8
-    assert got.where("game_id = 'bad'").count() == 0
-    assert shred_xml(docs, first_game_only=False).count() == 9
+    packed = gzip.compress(REPLAY.encode())
+    bodies = [REPLAY.encode(), packed, packed[:-20], b"<Replay><Game>"]
+    docs = spark.createDataFrame([("x", f"{i}.xml", b) for i, b in enumerate(bodies)], "location string, object_key string, body binary")
+    got = {(r.game_id, r["count"]) for r in shred_xml(docs).groupBy("game_id").count().collect()}
+    # The second game of each document has no id of its own.
+    assert got == {("g", 16), ("x:0.xml#2", 1), ("x:1.xml#2", 1)}
+
+
+def test_text_logs_keep_empty_answers_and_drop_broken_files(spark):
+    # Made-up logs: an answer that chooses nothing, a second game in the file, and a line that is not a packet.
+    good = """01:02:03.000001 CREATE_GAME entity=1 FIRST_PLAYER=2
+01:02:03.000002 SEND_CHOICES entity=2 choice=4 options=
+01:02:03.000003 SEND_CHOICES entity=2 choice=5 options=7,8
+01:02:04.000001 CREATE_GAME entity=1"""
+    rows = [("g", "a", "1", "ok", good), ("h", "a", "2", "ok", good.replace("entity=2 choice=5", "entity=two")), ("i", "a", "3", "missing", None)]
+    got = shred_text_logs(spark.createDataFrame(rows, "game_id string, location string, path string, status string, text string")).orderBy("seq").collect()
+    assert [(r.game_id, r.seq, r.kind, r.options) for r in got] == [
+        ("g", 1, "CREATE_GAME", None),
+        ("g", 2, "SEND_CHOICES", []),
+        ("g", 3, "SEND_CHOICES", [7, 8]),
+    ]
+
+
+def test_cut_off_gzip_is_corrupt(spark):
+    body = gzip.compress(b"a log of some length " * 50)
+    objects = spark.createDataFrame([("b", "whole", body), ("b", "cut", body[:-9]), ("b", "plain", b"text")], "location string, object_key string, body binary")
+    listed = spark.createDataFrame([("ok", "b", p, p, datetime(2026, 1, 1), 1) for p in ("whole", "cut", "plain", "gone")], "status string, location string, path string, game_id string, listed_at timestamp, line_no long")
+    got = {r.path: r.status for r in fetch_replay_objects(listed, objects).collect()}
+    assert got == {"whole": "ok", "cut": "corrupt", "plain": "ok", "gone": "missing"}
 
 
 def test_manifest_lines(spark):
