@@ -40,9 +40,9 @@ class WaveletMatrix:
         row = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         planes = []
         for digit in reversed(range(digits)):
-            ones = (row >> digit & 1).astype(bool)
+            ones = (row & row.dtype.type(1 << digit)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
-            row = np.concatenate([row[~ones], row[ones]])
+            row = np.concatenate([row[np.flatnonzero(~ones)], row[np.flatnonzero(ones)]])
         return cls(planes, len(ids))
 
     def all(self) -> np.ndarray:
@@ -52,8 +52,8 @@ class WaveletMatrix:
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length, bitorder="little").astype(bool)
             before = np.empty_like(row)
-            before[~ones] = row[:zeros]
-            before[ones] = row[zeros:] | (1 << digit)
+            before[np.flatnonzero(~ones)] = row[:zeros]
+            before[np.flatnonzero(ones)] = row[zeros:] | row.dtype.type(1 << digit)
             row = before
         return row.astype("<u4")
 
