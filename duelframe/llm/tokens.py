@@ -44,7 +44,7 @@ def _byte_letters() -> dict[int, str]:
 class TokenEncoder:
     """Encodes batches of texts with one tokenizer; control strings inside a text are ordinary text."""
 
-    #: Words kept between batches; beyond it the memory starts anew.
+    #: Words, and pieces of words, kept between batches; beyond it each memory starts anew.
     MEMORY = 700_000
     #: Bytes of text that are looked up together.
     SLICE = 8 << 20
@@ -66,6 +66,7 @@ class TokenEncoder:
         )
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -117,9 +118,15 @@ class TokenEncoder:
     def _word(self, word: str) -> bytes:
         if not PLAIN.fullmatch(word):
             return self.whole([word])[0]
-        tokenize, letters = self.tokenizer.model.tokenize, self.letters
-        ids = [t.id for piece in PIECES.findall(word) for t in tokenize(piece.encode().decode("latin-1").translate(letters))]
-        return np.array(ids, "<u4").tobytes()
+        return b"".join([self.pieces.get(piece) or self._piece(piece) for piece in PIECES.findall(word)])
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a part of a word that the tokenizer's model sees on its own."""
+        if len(self.pieces) >= self.MEMORY:
+            self.pieces = {}
+        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+        ids = self.pieces[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+        return ids
 
 
 @lru_cache(maxsize=2)
