@@ -8,9 +8,11 @@ Jobs that write files put them under the session's shared checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duelframe.functions.storage import fresh_folder, stored
 from duelframe.operators import choices as C
+from duelframe.operators import course as CO
 from duelframe.operators import events as E
 from duelframe.operators import models as M
 from duelframe.operators import openings as OP
@@ -20,6 +22,7 @@ from duelframe.operators import quality as Q
 from duelframe.operators import similarity as SIM
 from duelframe.operators import state as ST
 from duelframe.operators import stats as S
+from duelframe.plans import cards as CA
 from duelframe.plans import reports as R
 from duelframe.plans import studies as SD
 from duelframe.sources import manifest as MF
@@ -88,6 +91,10 @@ def hero_state_at(spark, folder):
     return ST.hero_state_at(_packets(spark, folder))
 
 
+def turn_snapshots(spark, folder):
+    return CO.turn_snapshots(_packets(spark, folder))
+
+
 # Events
 def game_summary(spark, folder):
     return E.game_summary(_packets(spark, folder), _manifest(spark, folder))
@@ -169,6 +176,21 @@ def effect_report(spark, folder):
     return plays
 
 
+def effect_outcome_study(spark, folder):
+    """Writes a META row per game and an ACTION row per early play of the summoning card, and returns the outcomes per summoned card."""
+    packets, target = _packets(spark, folder), fresh_folder(spark, "effect-study")
+    plays = R.effect_report(packets, max_turn=6).join(Q.quarantine_games(packets).select("game_id").distinct(), "game_id", "left_anti")
+    plays = stored(plays, "early-effects")
+    games = R.effect_report_games(plays, packets, _manifest(spark, folder))
+    for kind, rows in (("META", games), ("ACTION", plays)):
+        rows.select(F.lit(kind).alias("record"), "*").write.csv(f"{target}/{kind}", header=True, escape='"')
+    return CA.effect_outcomes(plays, E.player_summary(packets))
+
+
+def card_performance(spark, folder):
+    return CA.card_performance(_packets(spark, folder), _manifest(spark, folder), _cards(spark, folder))
+
+
 def discover_report(spark, folder):
     return R.discover_report(_packets(spark, folder), _manifest(spark, folder))
 
