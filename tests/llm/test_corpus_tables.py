@@ -164,6 +164,17 @@ def test_changed_paragraphs_are_recovered(spark):
     assert (len(long.removed), len(long.added)) == (1, 1)
 
 
+@pytest.mark.parametrize("end", [". ", "\n", "。", " "])
+def test_small_edits_of_long_texts_stay_small(spark, end):
+    # Made-up texts of 2000 sentences; with a blank as end they have none that can be seen.
+    old = [prose(i, 8) for i in range(2000)]
+    new = [s + " more" if i % 100 == 50 else s for i, s in enumerate(old)]
+    rows = [(end.join(old), "In front." + end + end.join(old)), (end.join(old), end.join(new))]
+    front, spread = (r.change for r in compare_versions(spark.createDataFrame(rows, "a string, b string"), "a", "b", "change").collect())
+    assert front.likeness > 0.98 and len(front.added) <= 10
+    assert spread.likeness > 0.9 and 20 <= len(spread.added) <= 60
+
+
 def test_mix_meets_shares_and_passes_shortage_on(spark):
     # 900 texts of ten words in one source, few in the others.
     rows = [(i, prose(i, 10), "en" if i % 10 else None, "big" if i < 900 else f"small{i % 2}", 5) for i in range(1000)]
