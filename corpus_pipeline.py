@@ -21,9 +21,29 @@ from duelframe.llm.queries import mix_levels
 from duelframe.llm.similar import similar_texts
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the listed doc_ids; rows without an id stay."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number of its own for each row in ``_row``, as a doc_id can be missing or come twice."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
+def by_row(keyed: DataFrame) -> DataFrame:
+    """The texts with their rows' numbers in place of doc_ids."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
+def one_per_group(keyed: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """``keyed`` without the rows of ``groups`` (_row, group), except for one in each group.
+
+    That is the row with the largest or else the smallest doc_id. Rows without
+    an id come last, and among equal ids the row's number decides.
+    """
+    number = F.col("doc_id").cast("long")
+    rank = F.struct((number.isNotNull() if largest else number.isNull()).alias("named"), number.alias("number"), "_row")
+    members = stored(groups.join(keyed.select("_row", rank.alias("rank")), "_row"), "members")
+    best = (F.max if largest else F.min)("rank")["_row"]
+    kept = members.groupBy("group").agg(best.alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    dropped = members.join(stored(kept, "kept"), "group").where("_row != kept").select("_row")
+    return keyed.join(stored(dropped, "dropped"), "_row", "left_anti").drop("_row")
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,12 +53,16 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def different_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest doc_id."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    keyed = with_row_key(docs)
+    copies = exact_duplicates(by_row(keyed)).where("group_size > 1")
+    return one_per_group(keyed, copies.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")), largest=True).select(docs.columns)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of texts that share four in five of their five-word shingles: the one with the smallest doc_id."""
-    return without(docs, similar_texts(docs, words=5, percent=80).where("doc_id != component_id"))
+    keyed = with_row_key(docs)
+    groups = similar_texts(by_row(keyed), words=5, percent=80)
+    return one_per_group(keyed, groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")), largest=False).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
