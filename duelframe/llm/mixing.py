@@ -13,9 +13,14 @@ from duelframe.functions.storage import stored
 BUCKET_ROWS = 1 << 16
 
 
+#: What counts as a token: a word of up to eight letters with a short number behind it, capitals and digits by threes,
+#: letters of other alphabets by fours, and any other sign, such as a Chinese one, alone.
+TOKEN = r"[A-ZÀ-Þ]?+[a-zß-ÿ]{1,8}+[0-9]{0,2}+|[A-ZÀ-Þ]{1,3}+|[0-9]{1,3}+|[\u0100-\u0dff\u1e00-\u1fff]{1,4}+|\S"
+
+
 def text_tokens(text: str | Column = "text") -> Column:
-    """Number of words of a text, at least 1, as a stand-in for its tokens."""
-    return F.greatest(F.lit(1), F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))).cast("long")
+    """About as many tokens as a text has, at least 1; the number grows with the text also where it has no blanks."""
+    return F.greatest(F.lit(1), F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0))).cast("long")
 
 
 def node_weight(levels: list[str], weights: dict[tuple, float], natural: float) -> Column:

@@ -1,5 +1,6 @@
 """Each corpus operator on rows made up for the test: nulls, empty and long texts, ties, repeated rows, empty tables, odd columns."""
 
+import base64
 import hashlib
 import re
 import struct
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from duelframe.llm.chat import chat_windows, read_turns
 from duelframe.llm.dedup import exact_duplicates
-from duelframe.llm.mixing import mix_sources
+from duelframe.llm.mixing import mix_sources, text_tokens
 from duelframe.llm.packing import pack_documents
 from duelframe.llm.similar import similar_texts
 from duelframe.llm.tokenfiles import load_shard, read_token_files, write_token_files
@@ -188,3 +189,12 @@ def test_mix_meets_shares_and_passes_shortage_on(spark):
     everything = mix_sources(docs, levels, natural=0.8).groupBy("doc_id").count()
     assert everything.count() == 1000 and everything.agg(F.max("count")).first()[0] > 1
     assert mix_sources(docs.limit(0), levels).count() == 0
+
+
+def test_texts_without_blanks_have_tokens_too(spark):
+    # Made-up texts: Chinese, base64 of arbitrary bytes, Russian, English, and none.
+    coded = base64.b64encode(np.random.default_rng(5).bytes(3000)).decode()
+    rows = [("河水流过古老的石磨坊" * 100,), (coded,), ("река" * 100,), ("the river runs past old mills " * 100,), ("",), (None,)]
+    chinese, code, russian, english, *none = (r.n for r in spark.createDataFrame(rows, "text string").select(text_tokens().alias("n")).collect())
+    assert (chinese, russian, english, none) == (1000, 100, 600, [1, 1])
+    assert len(coded) / 4 < code < len(coded)
