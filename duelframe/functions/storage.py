@@ -44,3 +44,18 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str, order: str, path: str | None = None) -> DataFrame:
+    """``df`` written once as a table split by ``key`` and sorted by ``order``, and read back.
+
+    Spark remembers how the table is split, so windows, groups and joins by
+    ``key`` on the returned table shuffle nothing. Each value of ``key`` lies
+    whole in one of as many files as the session has shuffle partitions.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"split_{uuid.uuid4().hex}"
+    split = df.repartition(parts, key).sortWithinPartitions(key, order)
+    split.write.bucketBy(parts, key).sortBy(key, order).option("path", path or fresh_folder(spark, "split")).saveAsTable(name)
+    return spark.table(name)

@@ -32,6 +32,16 @@ def with_reasons(facts: DataFrame, packets: DataFrame) -> DataFrame:
     return j.withColumn("reasons", reasons).drop("orphan_response", "multiple_picks")
 
 
+def game_counts() -> list[F.Column]:
+    """Aggregates over :func:`with_reasons` rows: all, rejected and accepted games, and games per broken rule."""
+    return [
+        F.count(F.lit(1)).alias("games_total"),
+        F.count_if(F.size("reasons") > 0).alias("games_rejected"),
+        F.count_if(F.size("reasons") == 0).alias("games_ok"),
+        *[F.count_if(F.array_contains("reasons", r)).alias(f"reason:{r}") for r in REASONS],
+    ]
+
+
 def quarantine_games(packets: DataFrame) -> DataFrame:
     """One row per (game, reason) for every structural rule the game breaks."""
     facts = game_facts(packet_state(packets)).select("game_id", "balanced", "creates", "has_player1", "has_player2")
@@ -43,16 +53,24 @@ def drop_rejected(df: DataFrame, rejected: DataFrame) -> DataFrame:
     return df.join(rejected.select("game_id"), "game_id", "left_anti")
 
 
-def split_games(packets: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Split packets into those of accepted games and the rejected games with reasons.
+def accepted_packets(packets: DataFrame, rejected: DataFrame, strict: bool = False) -> DataFrame:
+    """The packets of games that ``rejected`` doesn't list.
 
-    In strict mode any rejected game fails the job instead.
+    In strict mode the job that reads them fails at the first packet of a
+    listed game instead, and its message names the game and a rule.
     """
+    if not strict:
+        return drop_rejected(packets, rejected)
+    broken = rejected.groupBy("game_id").agg(F.min("reason").alias("_reason"))
+    told = F.concat(F.lit("game "), "game_id", F.lit(" breaks rule "), "_reason")
+    checked = F.when(F.col("_reason").isNull(), True).otherwise(F.raise_error(told).cast("boolean"))
+    return packets.join(broken, "game_id", "left").where(checked).select(packets.columns)
+
+
+def split_games(packets: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split packets into those of accepted games (see :func:`accepted_packets`) and the rejected games with reasons."""
     rejected = quarantine_games(packets)
-    if strict and not rejected.isEmpty():
-        first = rejected.orderBy("game_id", "reason").first()
-        raise ValueError(f"game {first['game_id']} breaks rule {first['reason']}")
-    return drop_rejected(packets, rejected), rejected
+    return accepted_packets(packets, rejected, strict), rejected
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
@@ -70,13 +88,7 @@ def load_audit(packets: DataFrame, parsed_manifest: DataFrame) -> DataFrame:
     games = with_reasons(facts, packets)
     listed = parsed_manifest.where(F.col("status") == "ok").select("game_id").distinct().withColumn("_listed", F.lit(True))
     g = games.join(listed, "game_id", "left")
-    per_game = g.agg(
-        F.count(F.lit(1)).alias("games_total"),
-        F.count_if(F.size("reasons") > 0).alias("games_rejected"),
-        F.count_if(F.size("reasons") == 0).alias("games_ok"),
-        F.count_if(F.col("_listed").isNull()).alias("games_unlisted"),
-        *[F.count_if(F.array_contains("reasons", r)).alias(f"reason:{r}") for r in REASONS],
-    )
+    per_game = g.agg(*game_counts(), F.count_if(F.col("_listed").isNull()).alias("games_unlisted"))
     lines = parsed_manifest.agg(
         F.count(F.lit(1)).alias("lines_total"), F.count_if(F.col("status") == "rejected").alias("lines_rejected")
     )

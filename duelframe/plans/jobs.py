@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duelframe.functions.storage import fresh_folder, stored
+from duelframe.functions.storage import fresh_folder, stored, stored_by
 from duelframe.operators import choices as C
 from duelframe.operators import course as CO
 from duelframe.operators import events as E
@@ -23,6 +23,7 @@ from duelframe.operators import similarity as SIM
 from duelframe.operators import state as ST
 from duelframe.operators import stats as S
 from duelframe.plans import cards as CA
+from duelframe.plans import rawlogs as RL
 from duelframe.plans import reports as R
 from duelframe.plans import studies as SD
 from duelframe.sources import manifest as MF
@@ -31,6 +32,8 @@ from duelframe.sources import reports as RP
 from duelframe.sources import tables as T
 from duelframe.sources import textlogs as TL
 from duelframe.sources import xmlreplays as XR
+from duelframe.streaming import growth as GR
+from duelframe.streaming import trend as TR
 
 
 def _packets(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +73,11 @@ def shred_xml_replays(spark, folder):
     return XR.shred_xml(T.read_documents(spark, folder))
 
 
+def deck_report_from_logs(spark, folder):
+    """Writes the packets, the rejected games and the report of every listed log file, and returns one row per file."""
+    return RL.deck_report_from_logs(_manifest(spark, folder), T.read_objects(spark, folder), fresh_folder(spark, "log-report"))
+
+
 # State
 def tag_history(spark, folder):
     return ST.tag_history(_packets(spark, folder))
@@ -141,10 +149,11 @@ def with_outcome(spark, folder):
 def quarantine_games(spark, folder):
     """Splits the packets, writes those of good games and the rejected games with reasons, and returns the latter."""
     target = fresh_folder(spark, "quarantine")
-    rejected = Q.quarantine_games(_packets(spark, folder))
+    packets = stored_by(_packets(spark, folder), "game_id", "seq")
+    rejected = Q.quarantine_games(packets)
     Q.write_quarantine(rejected, f"{target}/rejected")
     rejected = spark.read.schema(rejected.schema).parquet(f"{target}/rejected")
-    TL.write_packets(Q.drop_rejected(_packets(spark, folder), rejected), f"{target}/packets")
+    TL.write_packets(Q.accepted_packets(packets, rejected), f"{target}/packets")
     return rejected
 
 
@@ -423,6 +432,18 @@ def incremental_load(spark, folder):
     return read_game_table(spark, f"{target}/table")
 
 
+def daily_class_trend(spark, folder):
+    target = fresh_folder(spark, "class-trend")
+    TR.update_trend(spark, f"{folder}/replay_packets*.parquet", _cards(spark, folder), target)
+    return TR.read_trend(spark, target)
+
+
+def grow_warehouse(spark, folder):
+    target = fresh_folder(spark, "growing-warehouse")
+    GR.grow_warehouse(spark, f"{folder}/replay_packets*.parquet", _manifest(spark, folder), target)
+    return GR.games_held(spark, target)
+
+
 # Report files
 def write_tagged_report(spark, folder):
     report = R.timeline_report(_packets(spark, folder), _manifest(spark, folder))

@@ -43,8 +43,14 @@ def test_rejected_games_are_written_apart(spark, folder, written):
     assert rejected == {("g2", "unbalanced_blocks"), ("g2", "orphan_response"), ("g3", "no_start")}
     assert {tuple(r) for r in written("quarantine-*/rejected").collect()} == rejected
     assert {r.game_id for r in written("quarantine-*/packets").select("game_id").distinct().collect()} == {"g1"}
-    with pytest.raises(ValueError, match="g2"):
-        split_games(spark.read.parquet(f"{folder}/replay_packets.parquet"), strict=True)
+
+
+def test_strict_split_fails_the_write(spark, folder, tmp_path):
+    packets = spark.read.parquet(f"{folder}/replay_packets.parquet")
+    with pytest.raises(Exception, match="game g[23] breaks rule"):
+        split_games(packets, strict=True)[0].write.parquet(str(tmp_path / "all"))
+    split_games(packets.where("game_id = 'g1'"), strict=True)[0].write.parquet(str(tmp_path / "good"))
+    assert spark.read.parquet(str(tmp_path / "good")).count() == packets.where("game_id = 'g1'").count()
 
 
 def test_manifest_is_written_with_rejected_lines(spark, folder, written):

@@ -1,12 +1,19 @@
-"""The incremental game-table load: restartable, each accepted game exactly once."""
+"""Loads of arriving game logs: restartable, each accepted game exactly once."""
 
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import packets_df
 from games import game_one, game_three, game_two
+from duelframe.sources.manifest import ingest_manifest
+from duelframe.sources.tables import MANIFEST_SCHEMA
+from duelframe.streaming import growth
+from duelframe.streaming.growth import games_held, grow_warehouse
 from duelframe.streaming.incremental import game_rows, load_incremental, read_game_table
+from duelframe.streaming.trend import add_batch, class_sums, judged_games, read_rejected, read_trend, trend, update_trend
 
 
 def test_restart_and_new_files_load_each_game_once(spark, tmp_path):
@@ -32,3 +39,77 @@ def test_restart_and_new_files_load_each_game_once(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     g1 = got.where(F.col("game_id") == "g1").first()
     assert (g1["packets"], g1["turns"], g1["ended"]) == (34, 2, True)
+
+
+def arriving(spark, inbox, name, rows):
+    packets_df(spark, rows).coalesce(1).write.parquet(f"{inbox}/{name}")
+
+
+def dated(game, day, hero, outcome):
+    """A made-up game whose seat 1 plays ``hero`` and ends in ``outcome``; seat 2 has a hero without a class."""
+    rows = [r for r in game_one() if r[1] < 33]
+    rows[3] = (*rows[3][:4], hero, *rows[3][5:])
+    rows.append((*rows[-1][:1], 33, "TAG_CHANGE", 2, None, [{"tag": "PLAYSTATE", "value": outcome}], *[None] * 5, None))
+    return [(game, *r[1:-1], datetime(2026, 3, day, 23, 59)) for r in rows]
+
+
+CARDS = "card_id string, card_class string"
+
+
+def test_late_games_change_their_own_day(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "trend")
+    cards = spark.createDataFrame([("A", "MAGE"), ("B", "ROGUE"), ("HERO_X", None)], CARDS)
+    first = {"f1": dated("a", 2, "A", "WON"), "f2": dated("b", 2, "B", "TIED") + game_two(), "f3": dated("c", 1, "A", "PLAYING")}
+    late = {"f4": dated("d", 2, "A", "LOST") * 2, "f5": dated("e", 1, "A", "WON")}
+    for name, rows in first.items():
+        arriving(spark, inbox, name, rows)
+    update_trend(spark, f"{inbox}/*", cards, folder, max_files_per_trigger=2)
+    days = {(r.day.day, r.player_class): (r.sides, r.share, r.win_rate) for r in read_trend(spark, folder).collect()}
+    assert days == {(2, "MAGE"): (1, 0.5, 1.0), (2, "ROGUE"): (1, 0.5, 0.5), (1, "MAGE"): (1, 1.0, 0.0)}
+    for name, rows in late.items():
+        arriving(spark, inbox, name, rows)
+    for _ in range(2):
+        update_trend(spark, f"{inbox}/*", cards, folder)
+    found = sorted(map(tuple, read_trend(spark, folder).collect()))
+    everything = packets_df(spark, sum([*first.values(), *late.values()], []))
+    assert found == sorted(map(tuple, trend(class_sums(judged_games(everything), cards)).collect()))
+    assert (found[0][2], found[0][4]) == (2, 0.5) and (found[1][2], found[1][4]) == (2, 0.5)
+    assert [r.game_id for r in read_rejected(spark, folder).collect()] == ["g2"]
+
+
+def test_a_batch_run_again_replaces_its_rows(spark, tmp_path):
+    cards = spark.createDataFrame([("A", "MAGE")], CARDS)
+    batch = packets_df(spark, dated("a", 2, "A", "WON"))
+    for batch_id in (0, 0, 1):
+        add_batch(batch, batch_id, cards, str(tmp_path))
+    assert read_trend(spark, str(tmp_path)).first().sides == 2
+
+
+def test_growing_warehouse_survives_a_stop_between_two_tables(spark, tmp_path, monkeypatch):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "tables")
+    manifest = ingest_manifest(spark.createDataFrame([], MANIFEST_SCHEMA))
+    arriving(spark, inbox, "f1", game_one() + game_two())
+    grow_warehouse(spark, f"{inbox}/*", manifest, folder)
+    arriving(spark, inbox, "f2", [("late", *r[1:]) for r in game_one()] * 2 + game_three())
+    whole = growth.write_tables
+
+    def stopped(tables, *where):
+        whole({name: tables[name] for name in ("game", "player")}, *where)
+        raise OSError("stopped for the test")
+
+    monkeypatch.setattr(growth, "write_tables", stopped)
+    with pytest.raises(Exception, match="stopped for the test"):
+        grow_warehouse(spark, f"{inbox}/*", manifest, folder)
+    monkeypatch.setattr(growth, "write_tables", whole)
+    for _ in range(2):
+        grow_warehouse(spark, f"{inbox}/*", manifest, folder)
+    assert sorted(map(tuple, games_held(spark, folder).collect())) == [("g1", 2, 3, 1, 15), ("late", 2, 3, 1, 15)]
+    counts = spark.read.parquet(f"{folder}/audit").groupBy("metric").agg(F.sum("value"))
+    assert {m: n for m, n in counts.collect() if n} == {
+        "games_total": 4,
+        "games_ok": 2,
+        "games_rejected": 2,
+        "reason:unbalanced_blocks": 1,
+        "reason:orphan_response": 1,
+        "reason:no_start": 1,
+    }
