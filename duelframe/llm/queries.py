@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duelframe.llm.codebooks import codebooks_digest, encode_vectors, train_codebooks, with_label_error
 from duelframe.llm.dedup import exact_duplicates
 from duelframe.llm.language import identify_languages, train_language_model
 from duelframe.llm.mixing import mix_sources, text_tokens
@@ -72,3 +73,11 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine in ten of their three-word shingles."""
     return similar_texts(read_documents(spark, folder), words=3, percent=90)
+
+
+def encode_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, from codebooks of 16 entries for each of 8 parts learned from all of them."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    books = train_codebooks(vectors)
+    codes = with_label_error(encode_vectors(vectors, books))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
