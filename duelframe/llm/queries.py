@@ -10,6 +10,7 @@ from duelframe.llm.dedup import exact_duplicates
 from duelframe.llm.language import identify_languages, train_language_model
 from duelframe.llm.mixing import mix_sources, text_tokens
 from duelframe.llm.packing import pack_documents
+from duelframe.llm.passages import remove_repeated_passages
 from duelframe.llm.quality import judge_quality, train_quality_model
 from duelframe.llm.similar import similar_texts
 from duelframe.llm.tokenfiles import read_token_files, write_token_files
@@ -81,3 +82,8 @@ def encode_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     books = train_codebooks(vectors)
     codes = with_label_error(encode_vectors(vectors, books))
     return codes.select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def cut_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that an earlier one has."""
+    return remove_repeated_passages(read_documents(spark, folder))

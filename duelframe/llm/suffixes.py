@@ -16,8 +16,8 @@ def refined_order(symbols: np.ndarray, shifts) -> tuple[np.ndarray, list[np.ndar
     left.
     """
     n = len(symbols)
-    order = np.argsort(symbols, kind="stable")
-    key, slots, rank = symbols[order], np.arange(n), np.empty(n, np.int64)
+    order = np.argsort(symbols)
+    order, key, slots, rank = order.astype(np.int32), symbols[order], np.arange(n, dtype=np.int32), np.empty(n, np.int32)
     levels = []
     shifts = iter(shifts)
     while True:
@@ -33,8 +33,8 @@ def refined_order(symbols: np.ndarray, shifts) -> tuple[np.ndarray, list[np.ndar
         if shift is None or not len(slots):
             return order, levels
         starts = order[slots]
-        key = rank[starts] * (n + 1) + rank[np.minimum(starts + shift, n - 1)]
-        sort = np.argsort(key, kind="stable")
+        key = rank[starts].astype(np.int64) << 32 | rank[np.minimum(starts + shift, n - 1)]
+        sort = np.argsort(key)
         order[slots], key = starts[sort], key[sort]
 
 
