@@ -86,8 +86,11 @@ def fit(counts: np.ndarray, languages: list[str], width: int = 16, passes: int =
     return model
 
 
-def sample_rows(docs: DataFrame, label: str, size: int) -> DataFrame:
-    """About ``size`` rows of ``docs`` (doc_id, ...) with a label, dealt evenly to its values; never more than twice that.
+def sample_ids(docs: DataFrame, label: str, size: int) -> DataFrame:
+    """The ids of about ``size`` rows of ``docs`` (doc_id, ...) with a label, dealt evenly to its values.
+
+    They are never more than twice ``size``, so that texts can be joined with
+    them where they lie.
 
     The choice looks at ids and labels only, by a hash of the id, so the same rows come at any partitioning.
     """
@@ -96,7 +99,7 @@ def sample_rows(docs: DataFrame, label: str, size: int) -> DataFrame:
     per_value = size / max(1, counts.count())
     luck = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     chosen = named.join(counts, label).where(luck * F.col("n") < per_value).select("doc_id").distinct().limit(2 * size)
-    return docs.where(F.col(label).isNotNull()).join(stored(chosen, "sample"), "doc_id", "left_semi")
+    return F.broadcast(stored(chosen, "sample"))
 
 
 def train_language_model(labelled: DataFrame, sample_size: int = 2000) -> LanguageModel | None:
@@ -110,7 +113,8 @@ def train_language_model(labelled: DataFrame, sample_size: int = 2000) -> Langua
             found = [subword_counts(t or "").astype("<u4").tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.binary())], ["lang", "counts"])
 
-    sample = sample_rows(labelled.select("doc_id", "text", "lang"), "lang", sample_size).where("text is not null")
+    named = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
+    sample = named.join(sample_ids(labelled, "lang", sample_size), "doc_id", "left_semi")
     rows = sorted((r.lang, bytes(r.counts)) for r in sample.select("text", "lang").mapInArrow(count, "lang string, counts binary").toLocalIterator())
     return fit(np.stack([np.frombuffer(c, "<u4") for _, c in rows]), [lang for lang, _ in rows]) if rows else None
 
