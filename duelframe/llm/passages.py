@@ -35,7 +35,7 @@ from duelframe.llm.suffixes import refined_order
 
 WINDOW, GRAM = 50, 16
 NO_ID = np.iinfo(np.int64).max
-SHARDS = "part int, shard int, size long, ids binary, ends binary, text binary"
+SHARDS = "part int, shard int, size long, ids binary, ends binary, text binary, gaps binary, more binary, anchors binary"
 KEYS = "bucket int, part int, shard int, keys binary"
 STRETCHES = "bucket int, part int, shard int, sizes binary, anchors binary, owners binary, text binary"
 ANSWERS = "bucket int, part int, shard int, answer binary"
@@ -54,8 +54,9 @@ def pack_shards(shard_bytes: int):
     def finish(docs: list[tuple[int, bytes]], part: int, shard: int) -> pa.RecordBatch:
         docs.sort(key=lambda d: d[0])
         ids = np.array([d[0] for d in docs], np.int64)
-        ends = np.cumsum([len(d[1]) for d in docs], dtype=np.int64)
-        return batch_of(SHARDS, [(part, shard, int(ends[-1]), ids.tobytes(), ends.tobytes(), b"".join(d[1] for d in docs))])
+        ends, text = np.cumsum([len(d[1]) for d in docs], dtype=np.int64), b"".join(d[1] for d in docs)
+        columns = [column.tobytes() for column in anchored_runs(np.frombuffer(text, np.uint8), ends)]
+        return batch_of(SHARDS, [(part, shard, len(text), ids.tobytes(), ends.tobytes(), text, *columns)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, size, shard, part = [], 0, 0, 0
@@ -90,38 +91,47 @@ def mixed(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(32))
 
 
+def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows with the same anchor: where each starts after the one before, how many
+    windows follow the first, and how far from its start the anchor is.
+    """
+    value = eights(data)
+    # A hash's upper half and the place behind it: the least of these is the first of the least hashes.
+    least = mixed(mixed(value[:-8]) + value[8:]) >> np.uint64(32) << np.uint64(32) | np.arange(max(len(data) - 8, 0), dtype=np.uint64)
+    wide, width = 1, WINDOW - GRAM + 1
+    while wide < width:
+        step = min(wide, width - wide)
+        least = np.minimum(least[:-step], least[step:])
+        wide += step
+    starts = ends - np.diff(ends, prepend=0)
+    long = ends - starts >= WINDOW
+    windows = counted(starts[long], (ends - starts)[long] - WINDOW + 1)
+    least = least[windows]
+    heads = np.flatnonzero(np.diff(least, prepend=np.uint64(NO_ID)))
+    first, n = windows[heads], np.diff(heads, append=len(windows))
+    anchor = (least[heads] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return np.diff(first, prepend=0).astype(np.int32), (n - 1).astype(np.uint8), (anchor - first).astype(np.uint8)
+
+
 class Shard:
-    """A stored shard with its runs: neighbouring windows that have the same anchor."""
+    """A stored shard with the runs of :func:`anchored_runs`."""
 
     def __init__(self, row: dict):
         self.ids, self.ends = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["ends"], np.int64)
-        self.text, data = row["text"], np.frombuffer(row["text"], np.uint8)
-        self.eights = eights(data)
-        # A hash's upper half and the place behind it: the least of these is the first of the least hashes.
-        least = self.hashes(slice(-8), slice(8, None)) >> np.uint64(32) << np.uint64(32) | np.arange(max(len(data) - 8, 0), dtype=np.uint64)
-        wide, width = 1, WINDOW - GRAM + 1
-        while wide < width:
-            step = min(wide, width - wide)
-            least = np.minimum(least[:-step], least[step:])
-            wide += step
-        starts = self.ends - np.diff(self.ends, prepend=0)
-        whole = np.zeros(len(data) + 1, np.int8)
-        long = self.ends - starts >= WINDOW
-        whole[starts[long]] += 1
-        whole[self.ends[long] - WINDOW + 1] -= 1
-        windows = np.flatnonzero(np.cumsum(whole, dtype=np.int8))
-        least = least[windows]
-        change = np.ones(len(windows), bool)
-        change[1:] = least[1:] != least[:-1]
-        heads = np.flatnonzero(change)
-        self.first = windows[heads]
-        self.last = windows[np.append(heads[1:], len(windows)) - 1] if len(windows) else self.first
-        self.anchor = (least[heads] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        self.key = self.hashes(self.anchor, self.anchor + 8) & ~np.uint64(1)
-
-    def hashes(self, place, second) -> np.ndarray:
-        """Hashes of the GRAM bytes at ``place``, whose second half is at ``second``."""
-        return mixed(mixed(self.eights[place]) + self.eights[second])
+        self.text = row["text"]
+        self.first = np.cumsum(np.frombuffer(row["gaps"], np.int32), dtype=np.int64)
+        self.n = np.frombuffer(row["more"], np.uint8).astype(np.int64) + 1
+        self.anchor = self.first + np.frombuffer(row["anchors"], np.uint8)
+        self.key = self.hashes(self.anchor, GRAM) & ~np.uint64(1)
+
+    def hashes(self, places: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the ``size`` bytes at each place."""
+        padded = np.frombuffer(self.text + bytes(8), np.uint8)
+        every = np.lib.stride_tricks.as_strided(padded, (len(self.text) + 1, 8), (1, 1), writeable=False)
+        value = np.zeros(len(places), np.uint64)
+        for offset in (*range(0, size - 8, 8), size - 8):
+            value = mixed(value + every[places + offset].view(np.uint64).ravel())
+        return value
 
     def owners(self, places: np.ndarray) -> np.ndarray:
         """The ids of the documents that hold the bytes at ``places``."""
@@ -141,18 +151,15 @@ class Shard:
         it (1), and whether so many that its windows go one by one (2).
         """
         told = answer[np.searchsorted(self.keys() & ~np.uint64(1), self.key)]
-        first, last, anchor, key = (column[told == 1] for column in (self.first, self.last, self.anchor, self.key))
-        n = (self.last - self.first + 1)[told == 2]
-        single = counted(self.first[told == 2], n)
-        route = self.eights[single]
-        for offset in (*range(8, WINDOW - 8, 8), WINDOW - 8):
-            route = mixed(route) + self.eights[single + offset]
-        first, last = np.concatenate([first, single]), np.concatenate([last, single])
-        anchor = np.concatenate([anchor, np.repeat(self.anchor[told == 2], n)])
-        key = np.concatenate([key, mixed(route)])
+        first, n, anchor, key = (column[told == 1] for column in (self.first, self.n, self.anchor, self.key))
+        many = self.n[told == 2]
+        single = counted(self.first[told == 2], many)
+        first, end = np.concatenate([first, single]), np.concatenate([first + n, single + 1]) + WINDOW - 1
+        anchor = np.concatenate([anchor, np.repeat(self.anchor[told == 2], many)])
+        key = np.concatenate([key, self.hashes(single, WINDOW)])
         # Equal hashes stand in the order of their places, so that the first document comes first.
         order = np.lexsort((first, key))
-        return first[order], last[order] + WINDOW, anchor[order], key[order]
+        return first[order], end[order], anchor[order], key[order]
 
 
 def bucket_cuts(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
@@ -199,10 +206,12 @@ def earlier_windows(table: pa.Table) -> pa.Table:
     if len(several):
         stretches = list(seen)
         data = np.frombuffer(b"".join([stretches[place] for place in several.tolist()]), np.uint8)
-        # Ranks by the first 8, 16 and 32 bytes, and then by two stretches of 32 that cover a window.
-        rank = refined_order(eights(data), (8, 16, WINDOW - 32))[1][-1]
         size = n[several] + WINDOW - 1
-        rank = rank[counted(np.cumsum(size) - size, n[several])]
+        starts = counted(np.cumsum(size) - size, n[several])
+        # Every eight bytes get a number of their own; the last two numbers of a window overlap.
+        eight = np.unique(eights(data), return_inverse=True)[1].astype(np.int32)
+        steps = (*range(8, WINDOW - 8, 8), WINDOW - 8)
+        rank = refined_order(eight[starts], (lambda _, window, step=step: eight[starts[window] + step] for step in steps))[1][-1]
         least, windows = np.full(rank.max() + 1, NO_ID), counted(offset[several], n[several])
         np.minimum.at(least, rank, earliest[windows])
         earliest[windows] = least[rank]
@@ -297,7 +306,7 @@ def with_answers(shards: DataFrame, answers: DataFrame, name: str) -> DataFrame:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, shard_bytes: int = 2 << 20, range_bytes: int = 8 << 20, hot_shards: int = 64
+    docs: DataFrame, shard_bytes: int = 2 << 20, range_bytes: int = 4 << 20, hot_shards: int = 1024
 ) -> DataFrame:
     """Sizes and digest of every text without the bytes that an earlier document has in a passage of 50 bytes or more.
 

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from duelframe.llm.suffixes import common_length, doubling, refined_order
+from duelframe.llm.suffixes import common_length, suffix_order
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BATCH_WORDS = 1 << 18
@@ -83,7 +83,7 @@ def find_runs(symbols: np.ndarray) -> np.ndarray:
     Texts may stand one after the other if they share no symbols and each ends
     with a symbol that occurs once.
     """
-    order, levels = refined_order(symbols, doubling())
+    order, levels = suffix_order(symbols)
     shared = np.zeros(len(order), np.int64)
     same = 1 + np.flatnonzero(symbols[order[1:]] == symbols[order[:-1]])
     shared[same] = common_length(levels, order[same - 1], order[same])

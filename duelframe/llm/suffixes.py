@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 
 
-def refined_order(symbols: np.ndarray, shifts) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The suffixes of ``symbols`` in order, and their ranks after each refinement.
+def refined_order(first: np.ndarray, further: Iterable[Callable]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Strings in order, and their ranks after each refinement.
 
-    Suffixes start in groups of equal first symbols. Each shift s sorts every
-    group of two or more by the present rank of the suffix s further on, and
-    leaves groups of one alone, so that most suffixes are sorted once or twice.
-    A rank is the number of suffixes before the group; equal ranks mean equal
-    beginnings of the length reached. Refinement ends early when no group is
-    left.
+    ``first`` holds a number for the beginning of each string, which puts the
+    strings into groups. Each function of ``further`` takes the present ranks
+    and the strings that still share a group, and returns numbers below 2**31
+    for what comes next in them. Only those strings are sorted again. A rank is
+    the number of strings before the group; equal ranks mean equal beginnings.
+    Refinement ends early when every string is alone.
     """
-    n = len(symbols)
-    order = np.argsort(symbols)
-    order, key, slots, rank = order.astype(np.int32), symbols[order], np.arange(n, dtype=np.int32), np.empty(n, np.int32)
-    levels = []
-    shifts = iter(shifts)
+    n = len(first)
+    order = np.argsort(first).astype(np.int32)
+    key, slots, rank = first[order], np.arange(n, dtype=np.int32), np.empty(n, np.int32)
+    levels, further = [], iter(further)
     while True:
         change = np.ones(len(slots), bool)
         change[1:] = key[1:] != key[:-1]
@@ -29,29 +30,26 @@ def refined_order(symbols: np.ndarray, shifts) -> tuple[np.ndarray, list[np.ndar
         alone = change.copy()
         alone[:-1] &= change[1:]
         slots = slots[~alone]
-        shift = next(shifts, None)
-        if shift is None or not len(slots):
+        following = next(further, None)
+        if following is None or not len(slots):
             return order, levels
-        starts = order[slots]
-        key = rank[starts].astype(np.int64) << 32 | rank[np.minimum(starts + shift, n - 1)]
+        strings = order[slots]
+        key = rank[strings].astype(np.int64) << 32 | following(rank, strings)
         sort = np.argsort(key)
-        order[slots], key = starts[sort], key[sort]
-
-
-def doubling():
-    """Shifts 1, 2, 4 and so on: level h of :func:`refined_order` then stands for the first 2**h symbols."""
-    shift = 1
-    while True:
-        yield shift
-        shift *= 2
+        order[slots], key = strings[sort], key[sort]
 
 
-def common_length(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many symbols the suffixes ``a`` and ``b`` share, pair by pair, from levels made with :func:`doubling`.
+def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """:func:`refined_order` of all suffixes: level h stands for their first 2**h symbols, and the last level for all.
 
     No suffix may be the beginning of another one; a last symbol that occurs
     once sees to that.
     """
+    return refined_order(symbols, (lambda rank, start, shift=1 << h: rank[start + shift] for h in range(31)))
+
+
+def common_length(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many symbols the suffixes ``a`` and ``b`` share, pair by pair, from the levels of :func:`suffix_order`."""
     total = np.zeros(len(a), np.int64)
     for h in range(len(levels) - 1, -1, -1):
         total += (levels[h][a + total] == levels[h][b + total]).astype(np.int64) << h
