@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -25,21 +26,21 @@ def backward_difference(levels: list[str], factor: str, column: str) -> list[tup
 def _identifiable(design: DataFrame, n: int) -> list[int]:
     """Indices of contrast columns that are not linear combinations of the intercept and earlier ones.
 
-    Aliased columns are undefined terms of the model and are left out, as a
-    reference logit reports them. The design holds one row per combination of
-    factor levels (bounded by the catalogue, not by the number of games), so
-    its rank is checked on the driver.
+    Aliased columns are undefined terms of the model and are left out. Spark
+    adds up the products of all columns; elimination on that small matrix leaves
+    nothing of a column that earlier ones make up.
     """
-    import numpy as np
-
-    rows = design.select(*[f"c{i}" for i in range(n)]).collect()
-    if not rows:
-        return []
-    x = np.array([[1.0] + [float(v) for v in r] for r in rows])
-    kept = [0]
-    for j in range(1, n + 1):
-        if np.linalg.matrix_rank(x[:, kept + [j]]) > len(kept):
+    columns = [F.lit(1.0), *(F.col(f"c{i}") for i in range(n))]
+    pairs = [(i, j) for i in range(n + 1) for j in range(i, n + 1)]
+    sums = design.agg(*[F.sum(columns[i] * columns[j]).alias(f"{i}_{j}") for i, j in pairs]).first()
+    products = np.zeros((n + 1, n + 1))
+    for i, j in pairs:
+        products[i, j] = products[j, i] = sums[f"{i}_{j}"]
+    sizes, kept = products.diagonal().copy(), []
+    for j in range(n + 1):
+        if products[j, j] > 1e-9 * sizes[j]:
             kept.append(j)
+            products -= np.outer(products[:, j], products[j]) / products[j, j]
     return [j - 1 for j in kept[1:]]
 
 

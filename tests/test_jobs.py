@@ -9,6 +9,7 @@ from conftest import packet, packets_df
 from games import all_games
 from pyspark.sql import functions as F
 
+from duelframe.functions.storage import stored_by
 from duelframe.operators import events as E
 from duelframe.operators import outcomes as O
 from duelframe.operators.players import games_per_player, player_profiles
@@ -122,3 +123,23 @@ def test_player_profiles_by_hand(spark):
     assert got[77] == (4, 3, 0.75, "MAGE", 2, 2, start, start + timedelta(days=3))
     assert got[5] == (1, 0, 0.0, None, 0, 0, start + timedelta(days=1), start + timedelta(days=1))
     assert {tuple(r) for r in games_per_player(players).collect()} == {(77, 5), (5, 2)}
+
+
+def test_load_audit_by_hand(spark, folder):
+    assert {r.metric: r.value for r in jobs.load_audit(spark, folder).collect()} == {
+        "games_total": 3,
+        "games_ok": 1,
+        "games_rejected": 2,
+        "games_unlisted": 2,
+        "reason:unbalanced_blocks": 1,
+        "reason:orphan_response": 1,
+        "reason:no_start": 1,
+        "lines_total": 2,
+        "lines_rejected": 1,
+    }
+
+
+def test_stored_packets_are_not_shuffled_again(spark, folder):
+    packets = stored_by(spark.read.parquet(f"{folder}/replay_packets.parquet"), "game_id", "seq")
+    plan = jobs.R.effect_report(packets, card_id="CARD_A")._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning(game_id" not in plan
