@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 import pytest
 from conftest import packet, packets_df
 from games import all_games
-from pyspark.sql import functions as F
 
 from duelframe.functions.storage import stored_by
 from duelframe.operators import events as E
