@@ -18,7 +18,7 @@ from duelframe.llm.packing import pack_documents
 from duelframe.llm.similar import similar_texts
 from duelframe.llm.tokenfiles import load_shard, read_token_files, write_token_files
 from duelframe.llm.tokens import encoder, tokenizer_json
-from duelframe.llm.versions import compare_versions
+from duelframe.llm.versions import compare_versions, likeness, read_fingerprint, sentence_digests, small_sketch, write_fingerprint
 from duelframe.llm.warc import read_archives, write_archives
 
 WORDS = "the river runs past old stone mills and quiet fields where nobody speaks of winter any more".split()
@@ -176,6 +176,17 @@ def test_small_edits_of_long_texts_stay_small(spark, end):
     assert spread.likeness > 0.9 and 20 <= len(spread.added) <= 60
 
 
+def test_likeness_of_written_fingerprints(spark):
+    # Made-up texts of numbered sentences: (sentences of a, sentences of b).
+    sets = [(range(20), range(20)), (range(20), range(5, 25)), (range(20), range(20, 40)), (range(900), range(300, 1200)), (range(900), range(900, 1800)), ([], []), ([], range(9))]
+    text = lambda numbers: "".join(f"Sentence {i} is here. " for i in numbers)
+    pairs = spark.createDataFrame([(i, text(a), text(b)) for i, (a, b) in enumerate(sets)], "id int, a string, b string")
+    written = pairs.select("id", *(write_fingerprint(small_sketch(sentence_digests(F.col(c)))).alias(c) for c in "ab")).orderBy("id")
+    found = [r.near for r in written.select(likeness(read_fingerprint(F.col("a")), read_fingerprint(F.col("b"))).alias("near")).collect()]
+    assert found[:2] == [1, 15 / 25] and found[5:] == [1, 0]
+    assert found[2] < 0.3 and abs(found[3] - 0.5) < 0.2 and found[4] < 0.3
+
+
 def test_mix_meets_shares_and_passes_shortage_on(spark):
     # 900 texts of ten words in one source, few in the others.
     rows = [(i, prose(i, 10), "en" if i % 10 else None, "big" if i < 900 else f"small{i % 2}", 5) for i in range(1000)]
