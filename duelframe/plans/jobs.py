@@ -205,6 +205,10 @@ def card_performance(spark, folder):
     return CA.card_performance(_packets(spark, folder), _manifest(spark, folder), _cards(spark, folder))
 
 
+def patch_impact(spark, folder):
+    return CA.patch_impact(_packets(spark, folder), _cards(spark, folder))
+
+
 def discover_report(spark, folder):
     return R.discover_report(_packets(spark, folder), _manifest(spark, folder))
 

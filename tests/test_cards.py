@@ -1,12 +1,17 @@
 """Turn ends, card performance and effect outcomes on games made up for the test."""
 
+from collections import defaultdict
+
+import pytest
 from conftest import packet, packets_df
 from games import all_games
 
 from duelframe.operators.course import turn_snapshots
-from duelframe.operators.events import player_summary
-from duelframe.plans.cards import card_performance, effect_outcomes
+from duelframe.operators.events import card_plays, player_summary
+from duelframe.operators.quality import quarantine_games
+from duelframe.plans.cards import card_performance, effect_outcomes, patch_impact
 from duelframe.plans.reports import effect_report
+from duelframe.sources.tables import read_catalogue, read_packets
 
 CARDS = [("HERO_A", "MAGE"), ("HERO_B", "ROGUE"), ("OPT_2", "ROGUE")]
 
@@ -50,3 +55,28 @@ def test_effect_outcomes_for_who_played_the_card(spark):
     packets = packets_df(spark, all_games())
     found = effect_outcomes(effect_report(packets, card_id="CARD_A", max_turn=6), player_summary(packets))
     assert [tuple(r) for r in found.collect()] == [("TOKEN_S", 1, 1, 1, 0, 0, 0, 1.0)]
+
+
+def test_card_use_before_and_after_a_patch(spark, sf01):
+    packets, cards = read_packets(spark, sf01), read_catalogue(spark, sf01)
+    patch = "2026-06-30T00:00:00Z"
+    late = {r.game_id: r.late for r in packets.groupBy("game_id").agg({"logged_at": "min"}).toDF("game_id", "at").selectExpr("game_id", f"at >= timestamp'{patch}' as late").collect()}
+    bad = {r.game_id for r in quarantine_games(packets).select("game_id").collect()}
+    known = {r.card_id: r for r in cards.collect()}
+    sides = {(r.game_id, r.seat): (known[r.hero].card_class, late[r.game_id], {"WON": 1, "TIED": 0.5}.get(r.outcome, 0)) for r in player_summary(packets).collect() if r.game_id not in bad and r.hero in known}
+    used = defaultdict(set)
+    for r in card_plays(packets).collect():
+        if (r.game_id, r.seat) in sides and r.final_card_id:
+            used[sides[r.game_id, r.seat][0], r.final_card_id].add((r.game_id, r.seat))
+    found = {(r.player_class, r.card_id): r for r in patch_impact(packets, cards, patch).collect()}
+    assert found.keys() == used.keys() and used
+    for key, who in used.items():
+        row, shares = found[key], []
+        for name, after in (("pre", False), ("post", True)):
+            total = sum(c == key[0] and at == after for c, at, _ in sides.values())
+            points = [sides[w][2] for w in who if sides[w][1] == after]
+            shares.append(len(points) / total if total else None)
+            assert (row[f"{name}_sides"], row[f"{name}_used"], row[f"{name}_share"]) == (total, len(points), pytest.approx(shares[-1]))
+            assert row[f"{name}_win_rate"] == (pytest.approx(sum(points) / len(points)) if points else None)
+        assert row.share_ratio == (pytest.approx(shares[1] / shares[0]) if shares[0] and shares[1] is not None else None)
+        assert row.card_name == (known[key[1]].name if key[1] in known else None)
