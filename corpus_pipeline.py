@@ -67,7 +67,7 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, those of small sources up to twice, so that large sources weigh less than their size."""
-    return mix_sources(docs, mix_levels(), natural=0.85, max_epochs=2.0).select(docs.columns)
+    return mix_sources(docs, mix_levels(docs), natural=0.85, max_epochs=2.0).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duelframe.functions.storage import stored
 from duelframe.llm.codebooks import codebooks_digest, encode_vectors, train_codebooks, with_label_error
 from duelframe.llm.dedup import exact_duplicates
 from duelframe.llm.language import identify_languages, train_language_model
@@ -52,17 +53,19 @@ def judge_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(docs, train_quality_model(docs)).select("doc_id", "score", "kept")
 
 
-def mix_levels() -> dict:
-    """Levels of the mixing tree: long texts and short ones are domains of their own."""
-    return {"domain": F.when(F.char_length("text") >= 8000, "long").otherwise("short"), "language": F.col("lang"), "source": F.col("source")}
+def mix_levels(docs: DataFrame) -> dict:
+    """Levels of the mixing tree: domain, language and source, as far as ``docs`` has these columns."""
+    return {name: F.col(column) for name, column in (("domain", "domain"), ("language", "lang"), ("source", "source")) if column in docs.columns}
 
 
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """As many tokens as the corpus has, dealt evenly to domains, languages and sources, with at most four epochs of each."""
-    docs = read_documents(spark, folder).select("doc_id", "text", "lang", "source")
-    sizes = docs.select(F.sum(text_tokens())).first()[0] or 0
-    chosen = mix_sources(docs, mix_levels(), budget=float(sizes))
-    return chosen.select("doc_id", "epoch", "lang", "source", text_tokens().alias("tokens"))
+    """As many tokens as the corpus has, dealt evenly to languages and their sources, with at most four epochs of each."""
+    docs = read_documents(spark, folder)
+    levels = mix_levels(docs)
+    # Each text is read once, for its number of tokens.
+    sized = stored(docs.select("doc_id", *levels.values(), text_tokens().alias("tokens")), "sized")
+    total = sized.select(F.sum("tokens")).first()[0] or 0
+    return mix_sources(sized, levels, budget=float(total), tokens=F.col("tokens")).select("doc_id", "epoch", "lang", "source", "tokens")
 
 
 def store_tokens(spark: SparkSession, folder: str) -> DataFrame:

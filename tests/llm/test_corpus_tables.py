@@ -202,6 +202,32 @@ def test_mix_meets_shares_and_passes_shortage_on(spark):
     assert mix_sources(docs.limit(0), levels).count() == 0
 
 
+def test_epochs_and_prefixes_of_each_leaf(spark):
+    # Made-up sizes: one source with most rows, equal budgets, and one source that can't fill its share in three epochs.
+    sizes = {"big": 700, "middle": 90, "small": 12, None: 40}
+    rows = [(1000 * k + i, source, 1 + (i * 7 + k) % 23) for k, (source, n) in enumerate(sizes.items()) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
+    chosen = mix_sources(docs, {"source": F.col("source")}, budget=8000, max_epochs=3, seed=5, tokens=F.col("tokens")).collect()
+    have = {s: sum(t for _, x, t in rows if x == s) for s in sizes}
+    quota, room = dict.fromkeys(sizes, 0.0), 8000.0
+    waiting = sorted(sizes, key=lambda s: have[s])
+    for i, s in enumerate(waiting):
+        quota[s] = min(3 * have[s], room / (len(waiting) - i))
+        room -= quota[s]
+    expected = []
+    for s in sizes:
+        epochs = int(quota[s] / have[s] + 1e-9)
+        left = quota[s] - epochs * have[s]
+        expected += [(d, e) for d, x, _ in rows if x == s for e in range(epochs)]
+        order = docs.where(F.col("source").eqNullSafe(F.lit(s))).orderBy(F.xxhash64(F.lit(5), F.lit(epochs).cast("long"), "doc_id"))
+        for r in order.collect():
+            left -= r.tokens
+            if left < 0:
+                break
+            expected.append((r.doc_id, epochs))
+    assert quota["small"] == 3 * have["small"] and sorted((r.doc_id, r.epoch) for r in chosen) == sorted(expected)
+
+
 def test_texts_without_blanks_have_tokens_too(spark):
     # Made-up texts: Chinese, base64 of arbitrary bytes, Russian, English, and none.
     coded = base64.b64encode(np.random.default_rng(5).bytes(3000)).decode()
