@@ -1,6 +1,7 @@
 """Loads of arriving game logs: restartable, each accepted game exactly once."""
 
 import os
+import shutil
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import packets_df
 from games import game_one, game_three, game_two
+from duelframe.plans.jobs import incremental_load
 from duelframe.sources.manifest import ingest_manifest
 from duelframe.sources.tables import MANIFEST_SCHEMA
 from duelframe.streaming import growth
@@ -41,6 +43,15 @@ def test_restart_and_new_files_load_each_game_once(spark, tmp_path):
     assert (g1["packets"], g1["turns"], g1["ended"]) == (34, 2, True)
 
 
+def test_packet_table_of_one_file_or_many(spark, tmp_path):
+    many, one = str(tmp_path / "many"), str(tmp_path / "one")
+    arriving(spark, many, "replay_packets.parquet", game_one())
+    os.makedirs(one)
+    shutil.copy(next((tmp_path / "many" / "replay_packets.parquet").glob("*.parquet")), f"{one}/replay_packets.parquet")
+    for folder in (many, one):
+        assert [r.game_id for r in incremental_load(spark, folder).collect()] == ["g1"]
+
+
 def arriving(spark, inbox, name, rows):
     packets_df(spark, rows).coalesce(1).write.parquet(f"{inbox}/{name}")
 
