@@ -1,11 +1,13 @@
 """Removal of repeated passages against a search of every window by hand, on texts made up for the test."""
 
 import hashlib
+import inspect
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from duelframe.llm.passages import remove_repeated_passages
+from duelframe.llm.passages import remove_repeated_passages, shared_keys
 
 
 def plain_cuts(rows):
@@ -42,3 +44,17 @@ def test_cuts_equal_a_plain_search(spark, shard, hot):
 
 def test_no_documents(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def told(blocks):
+    """What shards with these anchors hear when an anchor's windows go one by one as by default."""
+    table = pa.table({"keys": [np.array(block, np.uint64).tobytes() for block in blocks]})
+    limit = inspect.signature(remove_repeated_passages).parameters["hot_shards"].default
+    return {answer.as_py() for answer in shared_keys(table, limit)["answer"]}
+
+
+def test_a_passage_in_many_shards_travels_whole():
+    anchor, thousand_stretches = 1 << 40, 2 * 10
+    assert told([[anchor]] * 3000) == {b"\x01"}
+    assert told([[anchor + thousand_stretches]] * 3000) == {b"\x02"}
+    assert told([[anchor + thousand_stretches]]) == {b"\x00"}
