@@ -106,10 +106,10 @@ def expected_difference(cells: Column, more: Column) -> Column:
     return F.greatest(F.abs(more).cast("double"), (squares - more.cast("double") * more / size) * size / (size - 1))
 
 
-def changed_digests(a: Column, b: Column) -> Column:
+def changed_digests(a: Column, b: Column, small_a: Column, small_b: Column) -> Column:
     """Digests that only one of two sets has.
 
-    The small sketches tell how large a difference to expect. Sketches of
+    The small sketches of both sets tell how large a difference to expect. Sketches of
     that size are peeled, then some four times as large. The sets themselves
     are compared only where these fail too.
     """
@@ -125,7 +125,7 @@ def changed_digests(a: Column, b: Column) -> Column:
     def first(cells: Column) -> Column:
         return _let(expected_difference(cells, F.size(a) - F.size(b)), lambda n: F.coalesce(F.when(n <= 2 * 2**SMALL, peel(cells, small)), sized(n)))
 
-    return _let(subtract(sketch(a, small), sketch(b, small)), first)
+    return _let(subtract(small_a, small_b), first)
 
 
 def small_sketch(digests: Column) -> Column:
@@ -169,7 +169,8 @@ def compare_versions(texts: DataFrame, a: str, b: str, name: str) -> DataFrame:
 
     It is a struct of ``removed`` and ``added``, the digests that only ``a``
     and only ``b`` has, and ``likeness``, the sentences both have as a share
-    of those that either has: 1 for equal texts, 0 if none is common.
+    of those that either has: 1 for equal texts, 0 if none is common. Its
+    ``small_a`` and ``small_b`` are the small sketches of both texts.
 
     Null texts are empty ones, and two empty texts are alike. Rows are
     independent, and all columns stay; one called ``name`` is replaced.
@@ -183,8 +184,13 @@ def compare_versions(texts: DataFrame, a: str, b: str, name: str) -> DataFrame:
                 F.array_intersect(sets["a"], changes).alias("removed"),
                 F.array_intersect(sets["b"], changes).alias("added"),
                 F.when(total == 0, 1.0).otherwise((total - n) / (total + n)).alias("likeness"),
+                sets["small_a"].alias("small_a"),
+                sets["small_b"].alias("small_b"),
             )
 
-        return _let(changed_digests(sets["a"], sets["b"]), of)
+        return _let(changed_digests(sets["a"], sets["b"], sets["small_a"], sets["small_b"]), of)
 
-    return texts.withColumn(name, _let(digests, result))
+    def sketched(sets: Column) -> Column:
+        return _let(F.struct(sets["a"].alias("a"), sets["b"].alias("b"), small_sketch(sets["a"]).alias("small_a"), small_sketch(sets["b"]).alias("small_b")), result)
+
+    return texts.withColumn(name, _let(digests, sketched))
