@@ -22,7 +22,8 @@ _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 _DECODED = T.StructType([T.StructField("status", T.StringType()), T.StructField("text", T.StringType())])
 
 
-def _decode_one(body: bytes | None) -> tuple[str, str | None]:
+def decoded(body: bytes | None) -> tuple[str, str | None]:
+    """A stored body's status (ok, corrupt or missing) and its text."""
     if body is None:
         return "missing", None
     raw = bytes(body)
@@ -51,7 +52,7 @@ def _decode_one(body: bytes | None) -> tuple[str, str | None]:
 @pandas_udf(_DECODED)
 def decode_body(body: pd.Series) -> pd.DataFrame:
     """Gunzip by magic bytes and decode UTF-8; status ok or corrupt (missing when no body)."""
-    pairs = [_decode_one(b) for b in body]
+    pairs = [decoded(b) for b in body]
     return pd.DataFrame({"status": [p[0] for p in pairs], "text": [p[1] for p in pairs]})
 
 
@@ -66,8 +67,8 @@ def fetch_files(listed: DataFrame, objects: DataFrame) -> DataFrame:
     """The rows of ``listed`` with the fetch ``status`` (ok, missing, corrupt) and the decoded ``text`` when ok."""
     stored = objects.select("location", F.col("object_key").alias("path"), "body")
     joined = listed.join(stored, ["location", "path"], "left")
-    decoded = joined.withColumn("d", decode_body(F.col("body")))
-    return decoded.select(
+    texts = joined.withColumn("d", decode_body(F.col("body")))
+    return texts.select(
         *[F.col(c) for c in listed.columns],
         F.when(F.col("body").isNull(), F.lit("missing")).otherwise(F.col("d.status")).alias("status"),
         F.when(F.col("body").isNotNull() & (F.col("d.status") == "ok"), F.col("d.text")).alias("text"),
