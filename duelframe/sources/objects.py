@@ -57,10 +57,11 @@ def decode_body(body: pd.Series) -> pd.DataFrame:
 
 
 def listed_files(parsed_manifest: DataFrame) -> DataFrame:
-    """One row per distinct listed (location, path), with the game id and recording player of its latest ok line."""
+    """One row per distinct listed (location, path), with the game id and recording player, if the manifest has it, of its latest ok line."""
+    kept = [c for c in ("game_id", "friendly_player") if c in parsed_manifest.columns]
     ok = parsed_manifest.where(F.col("status") == "ok")
-    latest = F.max_by(F.struct("game_id", "friendly_player"), F.struct("listed_at", "line_no"))
-    return ok.groupBy("location", "path").agg(latest.alias("m")).select("m.game_id", "m.friendly_player", "location", "path")
+    latest = F.max_by(F.struct(*kept), F.struct("listed_at", "line_no"))
+    return ok.groupBy("location", "path").agg(latest.alias("m")).select(*(f"m.{c}" for c in kept), "location", "path")
 
 
 def fetch_files(listed: DataFrame, objects: DataFrame) -> DataFrame:
