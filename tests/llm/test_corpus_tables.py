@@ -4,10 +4,12 @@ import base64
 import hashlib
 import re
 import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from duelframe.llm.mixing import mix_sources, text_tokens
 from duelframe.llm.packing import pack_documents
 from duelframe.llm.similar import similar_texts
 from duelframe.llm.tokenfiles import load_shard, read_token_files, write_token_files
-from duelframe.llm.tokens import encoder, tokenizer_json
+from duelframe.llm.tokens import TokenEncoder, encoder, tokenizer_json
 from duelframe.llm.versions import compare_versions, likeness, read_fingerprint, sentence_digests, small_sketch, write_fingerprint
 from duelframe.llm.warc import read_archives, write_archives
 
@@ -46,6 +48,27 @@ def ids():
     return {i * 3 - 5: np.frombuffer(coder.whole([t or ""])[0], "<u4").tolist() + [0] for i, t in enumerate(TEXTS)}
 
 
+def test_encoder_remembers_words_in_little_room(monkeypatch):
+    # Made-up words, nearly all different.
+    letters = np.random.default_rng(4).choice(list("abcdefghijklmnop"), (30_000, 8))
+    words = ["".join(row) for row in letters]
+    texts = pa.array([" ".join(words[i : i + 100]) + "." for i in range(0, len(words), 100)])
+    coder = TokenEncoder(tokenizer_json())
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+    for ids in coder.encode(texts):
+        pass
+    del ids
+    kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert kept < 120 * len(words)
+    monkeypatch.setattr("duelframe.llm.tokens.IdMemory.ROOM", 1 << 18)
+    monkeypatch.setattr(TokenEncoder, "SLICE", 1 << 16)
+    mixed = pa.array([*TEXTS, *texts.to_pylist(), *TEXTS])
+    for _ in range(2):
+        assert [ids.tobytes() for ids in coder.encode(mixed)] == coder.whole([t or "" for t in mixed.to_pylist()])
+
+
 def test_packing_keeps_every_token_once(docs, ids):
     pieces = pack_documents(docs, window=64).collect()
     found, windows = defaultdict(dict), defaultdict(list)
