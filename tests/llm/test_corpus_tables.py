@@ -69,6 +69,19 @@ def test_encoder_remembers_words_in_little_room(monkeypatch):
         assert [ids.tobytes() for ids in coder.encode(mixed)] == coder.whole([t or "" for t in mixed.to_pylist()])
 
 
+def test_encoder_keeps_no_words_that_come_once():
+    # Made-up words that come once each, between common ones.
+    letters = np.random.default_rng(5).choice(list("abcdefghijklmnop"), (30_000, 8))
+    words = ["".join(row) for row in letters]
+    texts = pa.array(["It is " + " and the ".join(words[i : i + 100]) for i in range(0, len(words), 100)])
+    coder = TokenEncoder(tokenizer_json())
+    before = pa.total_allocated_bytes()
+    found = [ids.tobytes() for ids in coder.encode(texts)]
+    assert pa.total_allocated_bytes() - before < 10 * len(words)
+    assert found == coder.whole(texts.to_pylist())
+    assert " the" in coder.words.texts.to_pylist()
+
+
 def test_packing_keeps_every_token_once(docs, ids):
     pieces = pack_documents(docs, window=64).collect()
     found, windows = defaultdict(dict), defaultdict(list)
